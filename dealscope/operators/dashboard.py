@@ -23,7 +23,7 @@ from dealscope.functions.periods import (
 )
 from dealscope.model import SalesModel
 from dealscope.operators.facts import monthly_deal_facts, range_cards
-from dealscope.operators.report import RECENT_ORDER, _joined_recent
+from dealscope.operators.report import _joined_recent, recent_order
 
 DEFAULT_CARD_PERIODS: tuple[Period, ...] = ((2025, "Q1"), (2025, "Q2"), (2025, "Q3"), (2025, "H1"))
 
@@ -275,7 +275,7 @@ def recent_deals_feed(m: SalesModel, n: int = 10) -> DataFrame:
     status = F.when(is_won(), "Won").when(is_lost(), "Lost").otherwise("In Progress")
     j = top.join(m.reps.select("rep_id", F.col("full_name").alias("rep")), "rep_id", "left")
     return j.select("deal_id", F.col("client_name").alias("client"), "program", "region",
-                    "deal_value", "close_date", status.alias("status"), "rep").orderBy(*RECENT_ORDER)
+                    "deal_value", "close_date", status.alias("status"), "rep").orderBy(*recent_order())
 
 
 def monthly_kpi_snapshot(m: SalesModel) -> DataFrame:

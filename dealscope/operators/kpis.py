@@ -83,8 +83,10 @@ def won_by_region_state(m: SalesModel) -> DataFrame:
                  F.sum("deals").alias("deals"), F.sum("valued").alias("valued")))
 
 
-REGION_ORDER = (F.col("revenue").desc_nulls_last(), F.col("region").asc_nulls_first(),
-                F.col("state").asc_nulls_first())
+def region_order():
+    """Revenue descending (nulls last), then region and state ascending (nulls first)."""
+    return (F.col("revenue").desc_nulls_last(), F.col("region").asc_nulls_first(),
+            F.col("state").asc_nulls_first())
 
 
 def revenue_by_region(m: SalesModel, n: int = 10) -> DataFrame:
@@ -92,7 +94,7 @@ def revenue_by_region(m: SalesModel, n: int = 10) -> DataFrame:
     g = won_by_region_state(m)
     return (g.select("region", "state", "revenue", "deals",
                      ratio_double(F.col("revenue"), F.col("valued")).alias("avg_deal"))
-            .orderBy(*REGION_ORDER).limit(n))
+            .orderBy(*region_order()).limit(n))
 
 
 def deals_by_stage(m: SalesModel, as_of: dt.date) -> DataFrame:

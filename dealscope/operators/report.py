@@ -17,7 +17,7 @@ from dealscope.functions.measures import (
 from dealscope.functions.periods import in_range, month_start, year_bounds
 from dealscope.model import SalesModel
 from dealscope.operators.kpis import (
-    REGION_ORDER, rep_measures, won_by_program_name, won_by_region_state,
+    region_order, rep_measures, won_by_program_name, won_by_region_state,
 )
 
 
@@ -43,7 +43,7 @@ def report_by_program(m: SalesModel) -> DataFrame:
 def report_by_region(m: SalesModel, n: int = 8) -> DataFrame:
     """The n account (region, state) pairs with the most all-time won revenue."""
     return won_by_region_state(m).select("region", "state", "revenue", "deals") \
-        .orderBy(*REGION_ORDER).limit(n)
+        .orderBy(*region_order()).limit(n)
 
 
 def report_rep_performance(m: SalesModel) -> DataFrame:
@@ -55,7 +55,9 @@ def report_rep_performance(m: SalesModel) -> DataFrame:
             .orderBy(F.col("revenue").desc(), F.col("rep_id").asc()))
 
 
-RECENT_ORDER = (F.col("close_date").desc_nulls_last(), F.col("deal_id").desc())
+def recent_order():
+    """Close date descending with nulls last, then deal id descending."""
+    return (F.col("close_date").desc_nulls_last(), F.col("deal_id").desc())
 
 
 def _joined_recent(m: SalesModel, n: int) -> DataFrame:
@@ -65,13 +67,13 @@ def _joined_recent(m: SalesModel, n: int) -> DataFrame:
          .select("deal_id", "client_id", "program_id", "rep_id", "deal_value", "close_date", "stage"))
     j = (d.join(m.programs.select("program_id", F.col("program_name").alias("program")), "program_id")
          .join(m.accounts.select("client_id", "client_name", "region"), "client_id"))
-    return j.orderBy(*RECENT_ORDER).limit(n)
+    return j.orderBy(*recent_order()).limit(n)
 
 
 def recent_deals(m: SalesModel, n: int = 20) -> DataFrame:
     """The n deals with the latest close dates, any stage, with client, program and region."""
     return _joined_recent(m, n).select("deal_id", "client_name", "program", "region",
-                                       "deal_value", "close_date", "stage").orderBy(*RECENT_ORDER)
+                                       "deal_value", "close_date", "stage").orderBy(*recent_order())
 
 
 def executive_kpis(m: SalesModel, as_of: dt.date) -> DataFrame:

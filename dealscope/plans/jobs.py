@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.model import load_model, read_table
-from dealscope.operators import dashboard, kpis, report
+from dealscope.operators import dashboard, feed, kpis, learn, quality, report, synthetic
+from dealscope.sources import tables
 
 AS_OF = dt.date(2025, 10, 31)
 
@@ -170,3 +171,47 @@ def rolling_12m_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.smoothed_revenue_forecast(read_table(spark, data_dir, "deals"), AS_OF, 0.3, 3)
+
+
+# --- feed, quality, generation and learned scores ---------------------------
+
+def dedupe_deal_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.dedupe_deal_updates(read_table(spark, data_dir, "deal_updates"))
+
+
+def deal_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.deal_state_as_of(read_table(spark, data_dir, "deals"),
+                                 read_table(spark, data_dir, "deal_updates"))
+
+
+def feed_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_lateness_by_day(read_table(spark, data_dir, "deal_updates"))
+
+
+def stage_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.stage_transition_counts(read_table(spark, data_dir, "deals"),
+                                        read_table(spark, data_dir, "deal_updates"))
+
+
+def stage_absorption_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.stage_absorption_probabilities(stage_transition_counts(spark, data_dir))
+
+
+def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_accounts(read_table(spark, data_dir, "accounts"))
+
+
+def generate_sample_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synthetic.generate_sample_deals(spark, load_model(spark, data_dir), 300, 42)
+
+
+def account_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learn.account_churn_risk(load_model(spark, data_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learn.monthly_revenue_forecast(load_model(spark, data_dir), AS_OF)
+
+
+def load_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.load_sales_model(spark, data_dir)
