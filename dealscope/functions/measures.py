@@ -76,23 +76,23 @@ def cents(x: Column | str) -> Column:
 def round_div(num: Column, den: Column, digits: int) -> Column:
     """`num / den` rounded half away from zero to `digits` decimals, exactly.
 
-    `num` and `den` must hold whole numbers (counts, or cents).  The quotient is
-    computed in integer arithmetic: a decimal division gives a candidate that is
-    then corrected by its remainder, so no intermediate rounding can move the
-    result across a half.  Null when `den` is null or zero.
+    `num` and `den` must hold whole numbers (counts, or cents).  With
+    N = |num| * 10^digits and D = |den|, the rounded magnitude is
+    floor((2N + D) / 2D); it is taken as (t - t % b) / b with t = 2N + D and
+    b = 2D, a division that is exact in decimal arithmetic, so no intermediate
+    rounding can move the result across a half.  Null when `den` is null or
+    zero, or `num` is null.
     """
-    scale = 10 ** digits
-    n = F.abs(num.cast(_INT)) * F.lit(scale).cast(_INT)
+    scale = F.lit(10 ** digits).cast(_INT)
+    n = F.abs(num.cast(_INT)) * scale
     d = F.abs(den.cast(_INT))
     top = n * 2 + d
     bottom = d * 2
-    q0 = F.floor(top / bottom).cast(_INT)
-    rem = top - q0 * bottom
-    q = (F.when(rem < 0, q0 - 1).when(rem >= bottom, q0 + 1).otherwise(q0)).cast(_INT)
-    negative = (num.cast(_INT) < 0) != (den.cast(_INT) < 0)
+    q = (top - top % bottom) / bottom
+    negative = (num < 0) != (den < 0)
     signed = F.when(negative, -q).otherwise(q)
-    value = (signed / F.lit(scale).cast(_INT)).cast(T.DecimalType(38, digits))
-    return F.when(den.isNotNull() & (den.cast(_INT) != 0) & num.isNotNull(), value)
+    value = (signed / scale).cast(T.DecimalType(38, digits))
+    return F.when(den.isNotNull() & (den != 0) & num.isNotNull(), value)
 
 
 def pct(part: Column, whole: Column, digits: int = 1) -> Column:

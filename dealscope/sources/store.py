@@ -64,6 +64,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._heads: dict[str, dict] = {}
 
     @classmethod
     def for_data(cls, spark: SparkSession, data_dir: str, area: str = "dealscope") -> "TableStore":
@@ -79,10 +80,13 @@ class TableStore:
             return None
 
     def _head(self, name: str):
+        if name in self._heads:
+            return self._heads[name]
         log = self._log(name)
         if log is None:
             return None
-        return log.orderBy(F.col("seq").desc()).select("seq", "version", "batch_id").first()
+        row = log.orderBy(F.col("seq").desc()).select("seq", "version", "batch_id").first()
+        return None if row is None else row.asDict()
 
     def current_path(self, name: str) -> str | None:
         head = self._head(name)
@@ -99,6 +103,7 @@ class TableStore:
         row = [(seq, version, batch_id, dt.datetime.now(dt.timezone.utc))]
         (self.spark.createDataFrame(row, _COMMIT).coalesce(1).write.mode("append")
          .parquet(f"{self._table_dir(name)}/_commits"))
+        self._heads[name] = {"seq": seq, "version": version, "batch_id": batch_id}
 
     def _new_version(self) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
