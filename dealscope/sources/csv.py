@@ -25,10 +25,16 @@ CSV_OPTIONS = {
 }
 
 
+# On read, an unquoted empty field is reported as this marker and becomes null,
+# while a quoted empty field stays an empty string.
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files written by `CSV_OPTIONS` writers, with a declared schema."""
+    """Read CSV files written with `write_options()`, with a declared schema."""
     opts = dict(CSV_OPTIONS)
     opts["emptyValue"] = ""
+    opts["nullValue"] = _READ_NULL
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
