@@ -79,3 +79,33 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet")
         names.append(f"{database}.{name}")
     return names
+
+
+# Column defaults of the schema: accounts are in the USA and active unless stated.
+DEFAULTS = {"accounts": {"country": "USA", "is_active": True}}
+
+
+def append_rows(existing: DataFrame, new: DataFrame, key: str, order_by: list[str],
+                defaults: dict | None = None) -> DataFrame:
+    """Insert rows with serial keys and column defaults, as an auto-increment table would.
+
+    New keys continue after the largest existing key, consecutively in
+    `order_by` order.  Columns that `new` does not have take their default
+    (or null); a column `new` does have keeps its values, nulls included.
+    """
+    from dealscope.functions.ranking import rank_keys
+
+    defaults = defaults or {}
+    ordered = new.withColumn("_order", F.struct(*order_by))
+    ranked = rank_keys(ordered, "_order", out="_pos")
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_max"))
+    cols = []
+    for f in existing.schema.fields:
+        if f.name == key:
+            cols.append((F.col("_max") + F.col("_pos")).cast(f.dataType).alias(key))
+        elif f.name in new.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    added = ranked.crossJoin(F.broadcast(top)).select(*cols)
+    return existing.unionByName(added)
