@@ -26,8 +26,12 @@ DEAL_COLUMNS = tuple(f.name for f in DEALS.fields)
 
 
 def dedupe_deal_updates(feed: DataFrame) -> DataFrame:
-    """The feed with each update_id once (copies are identical, so any copy serves)."""
-    return feed.dropDuplicates(["update_id"])
+    """The feed with each update_id once.
+
+    Rows sharing an update_id are identical copies, so `distinct` (a hash
+    aggregation over all columns, combined map-side) keeps exactly one of each.
+    """
+    return feed.distinct()
 
 
 def is_delete(c="op"):

@@ -150,8 +150,12 @@ def program_key(c: Column | str) -> Column:
 
 
 def flag_flat_rows(flat: DataFrame, programs: DataFrame) -> DataFrame:
-    """Every distinct (source_file, line_no) with its first failing check, or null reason."""
-    rows = flat.dropDuplicates(["source_file", "line_no"])
+    """Every distinct (source_file, line_no) with its first failing check, or null reason.
+
+    Rows sharing (source_file, line_no) are copies of one export line, so a
+    plain `distinct` (a hash aggregation on all columns) removes the repeats.
+    """
+    rows = flat.distinct()
     known = programs.select(program_key("program_name").alias("_pkey")).distinct().withColumn(
         "_known", F.lit(True))
     j = rows.join(known, program_key(rows["program"]) == known["_pkey"], "left")
