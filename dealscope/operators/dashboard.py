@@ -19,7 +19,8 @@ from dealscope.functions.measures import (
     stage_key, win_rate,
 )
 from dealscope.functions.periods import (
-    Period, in_period, month_start, period_bounds, period_label, prior_period, spine_between,
+    Period, in_period, month_spine, month_start, period_bounds, period_label, prior_period,
+    spine_between,
 )
 from dealscope.model import SalesModel
 from dealscope.operators.facts import monthly_deal_facts, range_cards
@@ -413,3 +414,37 @@ def smoothed_revenue_forecast(deals: DataFrame, as_of: dt.date = dt.date(2025, 1
         F.add_months("m0", F.col("k")).alias("month"), F.lit(None).cast(SUM_MONEY).alias("revenue"),
         F.col("lv").alias("level"), F.lit(True).alias("is_forecast"))
     return hist.unionByName(fc).orderBy("month")
+
+
+def pipeline_coverage(m: SalesModel, targets: DataFrame, as_of: dt.date = dt.date(2025, 10, 31),
+                      months: int = 3) -> DataFrame:
+    """Open pipeline against the target still to win, for as_of's month and the next ones.
+
+    For each of `months` calendar months starting with as_of's month: open
+    deals (stage neither Closed Won nor Closed Lost, null included) expected to
+    close in the month; won revenue of the month closed on or before as_of;
+    the month's target and the part of it not yet won; and coverage, 100 x
+    open value / remaining target to one decimal (null unless something
+    remains to win).
+    """
+    first = dt.date(as_of.year, as_of.month, 1)
+    rows = _month_rows(first, months)
+    start, end = rows[0][1], rows[-1][2]
+    won, lost = is_won(), is_lost()
+    d = m.deals.where((F.col("close_date") >= F.lit(start)) & (F.col("close_date") <= F.lit(end)))
+    is_open = ~won & ~lost
+    facts = d.groupBy(month_start("close_date").alias("month")).agg(
+        F.count_if(is_open).alias("open_deals"),
+        F.sum(F.when(is_open, F.col("deal_value"))).alias("open_value"),
+        F.sum(F.when(won & (F.col("close_date") <= F.lit(as_of)), F.col("deal_value"))).alias("won_sum"))
+    spine = month_spine(m.deals.sparkSession, first, months)
+    t = targets.where((F.col("month") >= F.lit(start)) & (F.col("month") <= F.lit(end)))
+    j = spine.join(facts, "month", "left").join(t, "month", "left")
+    won_to_date = F.coalesce(F.col("won_sum"), F.lit(0)).cast(SUM_MONEY)
+    open_value = F.coalesce(F.col("open_value"), F.lit(0)).cast(SUM_MONEY)
+    remaining = (F.col("target") - won_to_date).cast("decimal(24,2)")
+    return j.select("month", "target", won_to_date.alias("won_to_date"),
+                    F.coalesce("open_deals", F.lit(0)).cast("long").alias("open_deals"),
+                    open_value.alias("open_value"), remaining.alias("remaining_target"),
+                    F.when(remaining > 0, money_pct(open_value, remaining, 1)).alias("coverage_pct")) \
+        .orderBy("month")

@@ -277,3 +277,32 @@ def sales_cycle_by_program(deals: DataFrame) -> DataFrame:
     return (neg.join(stats, "program_id", "left")
             .select("program_id", F.coalesce("won_deals", F.lit(0)).cast("long").alias("won_deals"),
                     "avg_days", "median_days", F.col("negative_cycles").cast("long")))
+
+
+# Age bands of open deals, in days since creation: (label, lowest age, highest age or None).
+AGE_BANDS = (("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("91-180", 91, 180), ("181+", 181, None))
+
+
+def deal_aging(deals: DataFrame, as_of: dt.date = dt.date(2025, 10, 31)) -> DataFrame:
+    """Open deals by stage and age band (days from creation to as_of).
+
+    Open means the stage is neither Closed Won nor Closed Lost (null
+    included); deals created after as_of or without a creation date are left
+    out.  Per (stage, band): deals, open value (nulls ignored, 0 when none) and
+    mean age in days.
+    """
+    age = F.datediff(F.lit(as_of), F.col("created_at"))
+    band = None
+    order = None
+    for i, (label, lo, hi) in enumerate(AGE_BANDS, start=1):
+        cond = age >= lo if hi is None else (age >= lo) & (age <= hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+        order = F.when(cond, F.lit(i)) if order is None else order.when(cond, F.lit(i))
+    d = deals.where(~is_won() & ~is_lost() & F.col("created_at").isNotNull()
+                    & (F.col("created_at") <= F.lit(as_of)))
+    return (d.groupBy(canonical_stage().alias("stage"), band.alias("age_band"), order.alias("band_order"))
+            .agg(F.count(F.lit(1)).alias("deals"),
+                 F.coalesce(F.sum("deal_value"), F.lit(0)).cast(SUM_MONEY).alias("open_value"),
+                 F.avg(age).cast("double").alias("avg_age_days"))
+            .select("stage", "age_band", F.col("band_order").cast("int"), "deals", "open_value",
+                    "avg_age_days"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions.measures import SUM_MONEY, is_lost, is_won, trim_ws
@@ -99,16 +99,19 @@ def win_propensity(m: SalesModel, held_out_modulus: int = 5):
 def roc_auc(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Area under the ROC curve of win_probability against labels (deal_id, label), exactly.
 
-    Computed from rank sums over distinct scores (ties get half credit), with
-    no single-task sort of the rows.
+    Mann-Whitney form: mid-ranks of the scores (ties share the mean rank),
+    summed over positives.  Ranks come from the bucketed global rank, so no
+    task ever sorts all scores.
     """
-    j = scores.join(labels, "deal_id")
+    j = scores.join(labels, "deal_id").select("win_probability", F.col("label").cast("double"))
     per_score = j.groupBy("win_probability").agg(
-        F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
-    w = Window.orderBy("win_probability").rowsBetween(Window.unboundedPreceding, -1)
-    c = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0.0)))
-    return c.agg(((F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2)))
-                  / (F.sum("pos") * F.sum("neg"))).alias("auc"))
+        F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))
+    ranked = rank_keys(per_score, "win_probability", out="first_rank")
+    mid = F.col("first_rank") + (F.col("n") - 1) / 2.0
+    return ranked.agg(F.sum(F.col("pos") * mid).alias("rank_sum"), F.sum("pos").alias("n_pos"),
+                      F.sum("n").alias("n_all")).select(
+        ((F.col("rank_sum") - F.col("n_pos") * (F.col("n_pos") + 1) / 2.0)
+         / (F.col("n_pos") * (F.col("n_all") - F.col("n_pos")))).alias("auc"))
 
 
 def account_activity(m: SalesModel) -> DataFrame:

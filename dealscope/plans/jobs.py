@@ -215,3 +215,12 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_sales_model(spark, data_dir)
+
+
+def pipeline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = load_model(spark, data_dir)
+    return dashboard.pipeline_coverage(m, m.targets, AS_OF, 3)
+
+
+def deal_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.deal_aging(read_table(spark, data_dir, "deals"), AS_OF)

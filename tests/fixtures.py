@@ -1,6 +1,6 @@
 """A hand-built sales model exercising dirty rows: padded, cased, hyphenated and null
 stages, null values, orphan and null keys, a shared program name, shared rep names,
-null dates and a leap day."""
+null dates and a leap day.  Every company, person and note here is made up for the tests."""
 
 from __future__ import annotations
 
