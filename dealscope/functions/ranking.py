@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
+    """Bucket count: as given, else the session's shuffle parallelism."""
     if buckets:
         return buckets
-    return max(1, int(df.sparkSession.sparkContext.defaultParallelism))
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    return max(1, int(value)) if str(value).isdigit() else 200
 
 
 def rank_keys(df: DataFrame, key: str, descending: bool = False, out: str = "rank",

@@ -42,13 +42,22 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's `spark.checkpoint.dir`; when unset, a folder under the storage root,
-    which then becomes the session's checkpoint directory."""
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not ckpt:
-        ckpt = f"{storage_root(spark)}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(ckpt)
-    return ckpt.rstrip("/")
+    """The session's `spark.checkpoint.dir`; when unset, a folder under the storage root
+    (which then also becomes the context's checkpoint directory where one is exposed)."""
+    ckpt = spark.conf.get("spark.checkpoint.dir", None)
+    if ckpt:
+        return ckpt.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    existing = sc.getCheckpointDir() if sc is not None else None
+    if existing:
+        return existing.rstrip("/")
+    ckpt = f"{storage_root(spark)}/_checkpoints"
+    if sc is not None:
+        sc.setCheckpointDir(ckpt)
+    return ckpt
 
 
 def namespace_for(data_dir: str) -> str:
