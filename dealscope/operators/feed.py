@@ -130,43 +130,6 @@ _ABSORB_SCHEMA = T.StructType([T.StructField("stage", T.StringType()),
                                T.StructField("p_won", T.DoubleType())])
 
 
-def _absorption(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Minimal non-negative solution of p(s) = sum_t P(s, t) p(t), p(Won) = 1, p(Lost) = 0."""
-    stages = sorted(set(pdf["from_stage"]) | set(pdf["to_stage"]))
-    moves = pdf[~pdf["from_stage"].isin([WON, LOST])]
-    out = {s: 0.0 for s in stages}
-    if WON in out:
-        out[WON] = 1.0
-    totals = moves.groupby("from_stage")["transitions"].sum()
-    transient = [s for s in stages if s in totals.index]
-    # States that can reach Closed Won along observed moves; the rest keep 0.
-    reach = {WON}
-    changed = True
-    while changed:
-        changed = False
-        for s, t in zip(moves["from_stage"], moves["to_stage"]):
-            if t in reach and s not in reach:
-                reach.add(s)
-                changed = True
-    live = [s for s in transient if s in reach]
-    if live:
-        pos = {s: i for i, s in enumerate(live)}
-        a = np.eye(len(live))
-        b = np.zeros(len(live))
-        for s, t, n in zip(moves["from_stage"], moves["to_stage"], moves["transitions"]):
-            if s not in pos:
-                continue
-            p = float(n) / float(totals[s])
-            if t == WON:
-                b[pos[s]] += p
-            elif t in pos:
-                a[pos[s], pos[t]] -= p
-        sol = np.linalg.solve(a, b)
-        for s, v in zip(live, sol):
-            out[s] = float(min(1.0, max(0.0, v)))
-    return pd.DataFrame({"stage": list(out), "p_won": list(out.values())})
-
-
 def stage_absorption_probabilities(transitions: DataFrame) -> DataFrame:
     """Probability that a deal at each stage is eventually won, as an absorbing Markov chain.
 
@@ -175,5 +138,44 @@ def stage_absorption_probabilities(transitions: DataFrame) -> DataFrame:
     """
     moves = transitions.where(F.col("from_stage") != F.col("to_stage")).select(
         "from_stage", "to_stage", "transitions")
-    return moves.groupBy(F.lit(0).alias("_g")).applyInPandas(
-        lambda pdf: _absorption(pdf.drop(columns=["_g"], errors="ignore")), _ABSORB_SCHEMA)
+    won, lost = WON, LOST
+
+    def absorb(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Minimal non-negative solution of p(s) = sum_t P(s, t) p(t), p(Won) = 1, p(Lost) = 0.
+
+        Defined inside the operator so that it is shipped to the Python
+        workers by value (numpy and pandas only).
+        """
+        stages = sorted(set(pdf["from_stage"]) | set(pdf["to_stage"]))
+        leaving = pdf[~pdf["from_stage"].isin([won, lost])]
+        out = {s: 0.0 for s in stages}
+        if won in out:
+            out[won] = 1.0
+        totals = leaving.groupby("from_stage")["transitions"].sum()
+        # States that can reach Closed Won along observed moves; the rest keep 0.
+        reach = {won}
+        changed = True
+        while changed:
+            changed = False
+            for s, t in zip(leaving["from_stage"], leaving["to_stage"]):
+                if t in reach and s not in reach:
+                    reach.add(s)
+                    changed = True
+        live = [s for s in stages if s in totals.index and s in reach]
+        if live:
+            pos = {s: i for i, s in enumerate(live)}
+            a = np.eye(len(live))
+            b = np.zeros(len(live))
+            for s, t, n in zip(leaving["from_stage"], leaving["to_stage"], leaving["transitions"]):
+                if s not in pos:
+                    continue
+                p = float(n) / float(totals[s])
+                if t == won:
+                    b[pos[s]] += p
+                elif t in pos:
+                    a[pos[s], pos[t]] -= p
+            for s, v in zip(live, np.linalg.solve(a, b)):
+                out[s] = float(min(1.0, max(0.0, v)))
+        return pd.DataFrame({"stage": list(out), "p_won": list(out.values())})
+
+    return moves.groupBy(F.lit(0).alias("_g")).applyInPandas(absorb, _ABSORB_SCHEMA)

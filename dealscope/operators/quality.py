@@ -69,19 +69,21 @@ def audit_constraints(m: SalesModel) -> DataFrame:
     return out
 
 
-def _name_key(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
+def name_key_udf():
+    """Company-name key as a pandas UDF: Unicode NFC, trimmed, inner white space
+    collapsed, case-folded; accents are kept.  Vectorised per Arrow batch.
 
-
-@F.pandas_udf(T.StringType())
-def name_key(names: pd.Series) -> pd.Series:
-    """Company-name key: Unicode NFC, trimmed, inner white space collapsed, case-folded.
-
-    Accents are kept.  Vectorised per Arrow batch.
+    The function is built here, not at module level, so it is shipped to the
+    Python workers by value and needs only the standard library there.
     """
-    return names.map(_name_key)
+    def keys(names: pd.Series) -> pd.Series:
+        def one(s):
+            if s is None:
+                return None
+            return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
+        return names.map(one)
+
+    return F.pandas_udf(keys, T.StringType())
 
 
 def duplicate_accounts(accounts: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     Groups are counted with an aggregation (map-side combined), then joined
     back, so a large group is never held by one task.
     """
-    keyed = accounts.select("client_id", name_key(F.col("client_name")).alias("name_key"))
+    keyed = accounts.select("client_id", name_key_udf()(F.col("client_name")).alias("name_key"))
     groups = (keyed.groupBy("name_key")
               .agg(F.count(F.lit(1)).alias("group_size"), F.min("client_id").alias("keeper_id"))
               .where(F.col("group_size") >= 2))
