@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealscope.functions.joins import skew_join
+
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     """Bucket count: as given, else the session's shuffle parallelism."""
@@ -42,7 +44,14 @@ def rank_keys(df: DataFrame, key: str, descending: bool = False, out: str = "ran
               .withColumn(out, (F.lit(1) + F.col("_off") + F.coalesce(
                   F.sum("_n").over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).cast("long"))
               .select(key, out))
-    return df.join(ranked, df[key].eqNullSafe(ranked[key]), "inner").drop(ranked[key])
+    # Back to the rows: non-null keys by a join that splits a hot (much repeated) key,
+    # the null key (at most one ranked row) by a broadcast.
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    valued = skew_join(df.where(F.col(key).isNotNull()), ranked.where(F.col(key).isNotNull()), key,
+                       salt_by=row_hash)
+    nulls = df.where(F.col(key).isNull()).crossJoin(
+        F.broadcast(ranked.where(F.col(key).isNull()).select(out)))
+    return valued.unionByName(nulls.select(*valued.columns))
 
 
 def dense_index(df: DataFrame, key: str, out: str = "idx", buckets: int | None = None) -> DataFrame:

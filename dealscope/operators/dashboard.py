@@ -18,6 +18,7 @@ from dealscope.functions.measures import (
     SUM_MONEY, cents, is_lost, is_won, money_mean, money_pct, pct, ratio_double, round_div,
     stage_key, win_rate,
 )
+from dealscope.functions.joins import skew_join
 from dealscope.functions.periods import (
     Period, in_period, month_spine, month_start, period_bounds, period_label, prior_period,
     spine_between,
@@ -42,11 +43,11 @@ def segment_deals(m: SalesModel, program: str | None = None, industry: str | Non
     """
     d = m.deals
     if program is not None:
-        ids = m.programs.where(F.col("program_name") == F.lit(program)).select("program_id")
-        d = d.join(ids, "program_id", "left_semi")
+        ids = m.programs.where(F.col("program_name") == F.lit(program)).select("program_id").distinct()
+        d = skew_join(d, ids, "program_id", "left_semi")
     if industry is not None:
-        ids = m.accounts.where(F.col("industry") == F.lit(industry)).select("client_id")
-        d = d.join(ids, "client_id", "left_semi")
+        ids = m.accounts.where(F.col("industry") == F.lit(industry)).select("client_id").distinct()
+        d = skew_join(d, ids, "client_id", "left_semi")
     return d.select(*m.deals.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions.measures import canonical_stage, collapse_ws, trim_ws
+from dealscope.functions.joins import hot_keys, skew_join
 from dealscope.functions.ranking import rank_keys
 from dealscope.model import DEALS, SalesModel
 from dealscope.operators.quality import clean_amount, flag_flat_rows, parse_flex_date, program_key
@@ -20,9 +21,11 @@ def flatten_deals(m: SalesModel) -> DataFrame:
     """Deals with account, program and rep names in place of keys (inner joins)."""
     d = m.deals.where(F.col("client_id").isNotNull() & F.col("program_id").isNotNull()
                       & F.col("rep_id").isNotNull())
-    j = (d.join(m.programs.select("program_id", F.col("program_name").alias("program")), "program_id")
-         .join(m.reps.select("rep_id", F.col("full_name").alias("rep")), "rep_id")
-         .join(m.accounts.select("client_id", "client_name", "industry", "region", "state"), "client_id"))
+    j = d.join(m.programs.select("program_id", F.col("program_name").alias("program")), "program_id")
+    j = skew_join(j, m.reps.select("rep_id", F.col("full_name").alias("rep")), "rep_id",
+                  hot=hot_keys(m.deals, "rep_id"))
+    j = skew_join(j, m.accounts.select("client_id", "client_name", "industry", "region", "state"), "client_id",
+                  hot=hot_keys(m.deals, "client_id"))
     return j.select(*FLAT_COLUMNS)
 
 
@@ -84,10 +87,15 @@ def import_flat_rows(flat: DataFrame, accounts: DataFrame, programs: DataFrame,
         F.col("full_name").alias("_rkey")).agg(F.min("rep_id").alias("rep_id"))
     client_ids = accounts.groupBy(name_match_key("client_name").alias("_ckey")).agg(
         F.min("client_id").alias("client_id"))
-    j = (latest
-         .join(prog_ids, program_key(latest["program"]) == prog_ids["_pkey"], "left")
-         .join(rep_ids, trim_ws(latest["rep"]) == rep_ids["_rkey"], "left")
-         .join(client_ids, name_match_key(latest["client_name"]) == client_ids["_ckey"], "left"))
+    keyed = latest.select("*", program_key("program").alias("_pkey"), trim_ws("rep").alias("_rkey"),
+                          name_match_key("client_name").alias("_ckey"))
+    # Hot names are counted on the raw export rows: one cheap pass that does not
+    # recompute the validation and latest-row steps.
+    raw = flat.select(program_key("program").alias("_pkey"), trim_ws("rep").alias("_rkey"),
+                      name_match_key("client_name").alias("_ckey"))
+    j = skew_join(keyed, prog_ids, "_pkey", "left", hot=hot_keys(raw, "_pkey"))
+    j = skew_join(j, rep_ids, "_rkey", "left", hot=hot_keys(raw, "_rkey"))
+    j = skew_join(j, client_ids, "_ckey", "left", hot=hot_keys(raw, "_ckey"))
     stage = trim_ws("stage")
     return j.select(
         "deal_id", "client_id", "program_id", "rep_id",

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions.measures import SUM_MONEY, is_lost, is_won, trim_ws
+from dealscope.functions.joins import hot_keys, skew_join
 from dealscope.functions.periods import month_start
 from dealscope.functions.ranking import rank_keys
 from dealscope.model import SalesModel
+from dealscope.sources.store import checkpoint_root
 
 PRIOR_WEIGHT = 20.0  # pseudo-count pulling sparse groups towards the overall rate
 
@@ -37,7 +39,7 @@ def _encode(df: DataFrame, train: DataFrame, keys: list[str]) -> tuple[DataFrame
     names = []
     for k in keys:
         enc = _rate_encoding(train, k, base_rate, f"{k}_rate")
-        out = out.join(enc, k, "left").withColumn(
+        out = skew_join(out, enc, k, "left", hot=hot_keys(df, k)).withColumn(
             f"{k}_rate", F.coalesce(F.col(f"{k}_rate"), F.col("_base")))
         names.append(f"{k}_rate")
     return out, names
@@ -52,7 +54,7 @@ def deal_features(m: SalesModel) -> DataFrame:
     """Deals with label (won 1, lost 0, open null) and raw features; never stage or close date."""
     acc = m.accounts.select("client_id", F.lower(trim_ws("industry")).alias("industry"),
                             F.lower(trim_ws("region")).alias("region"))
-    d = m.deals.join(acc, "client_id", "left")
+    d = skew_join(m.deals, acc, "client_id", "left")
     label = F.when(is_won(), 1.0).when(is_lost(), 0.0)
     return d.select(
         "deal_id", label.alias("label"),
@@ -72,16 +74,19 @@ def win_propensity(m: SalesModel, held_out_modulus: int = 5):
 
     Returns (scores, model): scores has deal_id, win_probability, held_out.
     Closed deals whose id is divisible by `held_out_modulus` are held out
-    for evaluation and never used in training.
+    for evaluation and never used in training.  The feature and encoded
+    frames are reliably checkpointed (to the session's checkpoint folder), so
+    training iterations and scoring reuse them instead of recomputing joins.
     """
-    f = deal_features(m)
+    checkpoint_root(m.deals.sparkSession)
+    f = deal_features(m).checkpoint()
     closed = f.where(F.col("label").isNotNull())
     held = (F.col("deal_id") % held_out_modulus) == 0
     train = closed.where(~held)
     keys = ["program", "rep", "industry", "region"]
     enc, names = _encode(f, train, keys)
     logits = [_logit(F.col(n)).alias(f"{n}_logit") for n in names]
-    enc = enc.select("*", *logits)
+    enc = enc.select("*", *logits).checkpoint()
     features = [f"{n}_logit" for n in names] + ["log_value", "value_missing", "created_year",
                                                 "created_missing"]
     va = VectorAssembler(inputCols=features, outputCol="features")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealscope.functions.joins import skew_join
 from dealscope.functions.measures import trim_ws
 from dealscope.model import SalesModel
 
@@ -96,7 +97,8 @@ def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     groups = (keyed.groupBy("name_key")
               .agg(F.count(F.lit(1)).alias("group_size"), F.min("client_id").alias("keeper_id"))
               .where(F.col("group_size") >= 2))
-    return keyed.join(groups, "name_key").select("client_id", "name_key", "group_size", "keeper_id")
+    return skew_join(keyed, groups, "name_key", salt_by="client_id").select(
+        "client_id", "name_key", "group_size", "keeper_id")
 
 
 # --- flat export validation -------------------------------------------------

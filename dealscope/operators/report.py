@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dealscope.functions.measures import (
     SUM_MONEY, is_lost, is_won, money_mean, win_rate,
 )
+from dealscope.functions.joins import skew_join
 from dealscope.functions.periods import in_range, month_start, year_bounds
 from dealscope.model import SalesModel
 from dealscope.operators.kpis import (
@@ -65,8 +66,8 @@ def _joined_recent(m: SalesModel, n: int) -> DataFrame:
     that have a matching account and program."""
     d = (m.deals.where(F.col("client_id").isNotNull() & F.col("program_id").isNotNull())
          .select("deal_id", "client_id", "program_id", "rep_id", "deal_value", "close_date", "stage"))
-    j = (d.join(m.programs.select("program_id", F.col("program_name").alias("program")), "program_id")
-         .join(m.accounts.select("client_id", "client_name", "region"), "client_id"))
+    j = d.join(m.programs.select("program_id", F.col("program_name").alias("program")), "program_id")
+    j = skew_join(j, m.accounts.select("client_id", "client_name", "region"), "client_id")
     return j.orderBy(*recent_order()).limit(n)
 
 

@@ -62,3 +62,20 @@ def test_deals_are_aggregated_before_the_account_join(spark, sf001):
     p = plan(kpis.revenue_by_region(load_model(spark, sf001)))
     join_at = p.find("Join")
     assert join_at > 0 and "HashAggregate" in p[join_at:]
+
+
+def test_skew_join_equals_plain_join_and_spreads_hot_keys(spark):
+    from pyspark.sql import functions as F
+
+    from dealscope.functions.joins import hot_keys, skew_join
+    # Key 1 holds a third of the rows; key null never matches.
+    fact = spark.range(3000).select(
+        F.col("id").alias("deal_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 11 == 0, F.lit(None))
+        .otherwise(F.col("id") % 97).alias("k"))
+    dim = spark.range(60).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    assert [r.k for r in hot_keys(fact, "k", max_hot=4).collect()] == [1]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        a = skew_join(fact, dim, "k", how, max_hot=4, salts=8)
+        b = fact.join(dim, "k", how).select(*a.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, how
