@@ -136,6 +136,22 @@ class TableStore:
         self._commit(name, version, None)
         return base
 
+    def append(self, df: DataFrame, name: str) -> str:
+        """Add `df`'s rows to the append-only table `name` (new files; nothing rewritten).
+
+        For tables whose readers are insensitive to repeated rows, such as a log
+        of edits reduced with `max`, so a replayed append is harmless.
+        """
+        path = f"{self._table_dir(name)}/rows"
+        df.write.mode("append").parquet(path)
+        return path
+
+    def read_appended(self, name: str, schema: T.StructType) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self._table_dir(name)}/rows")
+        except AnalysisException:
+            return None
+
     def read(self, name: str, schema: T.StructType | None = None, part: str | None = None,
              fmt: str = "parquet", options: dict | None = None) -> DataFrame | None:
         """The current version of `name` (or one table of a set), or None if never written."""

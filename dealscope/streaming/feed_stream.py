@@ -4,9 +4,10 @@ The feed arrives as Parquet files in a folder.  Each job reads it with
 `readStream` (declared schema, `maxFilesPerTrigger` per micro-batch), keeps
 its running state in Spark's state store under a checkpoint folder, and
 upserts every micro-batch into a `TableStore` table with `foreachBatch`.
-Batch ids are recorded with each commit, so a batch replayed after a failure
-is recognised and not applied twice; restarting with the same checkpoint
-resumes with the first unprocessed file.
+Batch ids are recorded with each commit (or, for the deal upsert, batches
+only append edits reduced by `max`), so a batch replayed after a failure is
+not applied twice; restarting with the same checkpoint resumes with the
+first unprocessed file.
 
 Late rows are never dropped (no watermark): the upsert keeps the latest edit
 per deal whatever the arrival order, and daily or hourly totals are keyed by
@@ -23,16 +24,12 @@ from pyspark.sql import types as T
 
 from dealscope.functions.measures import SUM_MONEY, canonical_stage, is_won
 from dealscope.model import DEAL_UPDATES, DEALS
-from dealscope.operators.feed import DEAL_COLUMNS, EDIT_COLUMNS, is_delete, utc_day
+from dealscope.operators.feed import DEAL_COLUMNS, EDIT_COLUMNS, apply_edits, is_delete, utc_day
 from dealscope.sources.store import TableStore
 
-STREAM_DEALS = "stream_deals"
 WON_BY_DAY = "stream_won_revenue_by_day"
 STAGE_COUNTS = "stream_stage_change_counts"
 
-_TOMBSTONED = T.StructType(list(DEALS.fields) + [T.StructField("_deleted", T.BooleanType())])
-
-
 def read_feed(spark: SparkSession, feed_dir: str, max_files: int = 1) -> DataFrame:
     """The change feed folder as a stream, oldest files first."""
     return (spark.readStream.schema(DEAL_UPDATES).option("maxFilesPerTrigger", max_files)
@@ -48,53 +45,51 @@ def _run(df: DataFrame, fn, checkpoint: str, mode: str = "update", available_now
     return q
 
 
-def apply_latest_with_tombstones(current: DataFrame, latest: DataFrame) -> DataFrame:
-    """Apply per-deal latest edits to a table that keeps deleted deals as tombstones.
-
-    Tombstones keep a deleted deal's notes, so a later upsert restores them,
-    exactly as merging the whole feed into the snapshot would.
-    """
-    j = current.join(latest, "deal_id", "full_outer")
-    edited = F.col("e").isNotNull()
-    cols = [F.col("deal_id")]
-    for c in DEAL_COLUMNS[1:]:
-        if c in EDIT_COLUMNS:
-            cols.append(F.when(edited, F.col(f"e.{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    deleted = F.when(edited, is_delete(F.col("e.op"))).otherwise(F.coalesce(F.col("_deleted"), F.lit(False)))
-    return j.select(*cols, deleted.alias("_deleted"))
+def _edit_struct(schema_source: DataFrame) -> T.StructType:
+    return schema_source.schema["e"].dataType
 
 
 def stream_deal_updates(spark: SparkSession, feed_dir: str, base_deals: DataFrame, store: TableStore,
                         checkpoint: str, max_files: int = 1, available_now: bool = True) -> DataFrame:
-    """Keep a deals table current from the feed; returns the table after the available feed.
+    """Keep the deals table current from the feed (merge on read); returns the current table.
 
     The streaming aggregation keeps, per deal, the latest edit seen so far
-    (state size grows with the number of deals, not with the feed); each
-    micro-batch emits the deals whose latest edit may have changed.
+    (state grows with the number of deals, not with the feed).  Each
+    micro-batch appends only the deals whose latest edit may have changed to an
+    edit log, so a batch costs what it carries, not the size of the table.
+    The current table is the snapshot with, per deal, the latest logged edit
+    applied; since that is a `max`, a batch replayed after a failure (appended
+    twice) changes nothing.
     """
     src = read_feed(spark, feed_dir, max_files)
     latest = src.groupBy("deal_id").agg(
         F.max(F.struct("changed_at", "update_id", "op", *EDIT_COLUMNS)).alias("e"))
+    log_schema = T.StructType([T.StructField("deal_id", T.LongType()),
+                               T.StructField("e", _edit_struct(latest))])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if store.has_batch(STREAM_DEALS, batch_id):
-            return
-        current = store.read(STREAM_DEALS, _TOMBSTONED)
-        if current is None:
-            current = base_deals.select(*DEAL_COLUMNS).withColumn("_deleted", F.lit(False))
-        store.write(apply_latest_with_tombstones(current, batch), STREAM_DEALS, batch_id=batch_id)
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        store.append(batch.select("deal_id", "e"), EDIT_LOG)
+
+    _run(latest, log_batch, checkpoint, "update", available_now)
+    return current_stream_deals(store, base_deals, log_schema)
 
-    _run(latest, upsert, checkpoint, "update", available_now)
-    return current_stream_deals(store, base_deals)
 
+EDIT_LOG = "stream_deal_edits"
 
-def current_stream_deals(store: TableStore, base_deals: DataFrame) -> DataFrame:
-    t = store.read(STREAM_DEALS, _TOMBSTONED)
-    if t is None:
-        return base_deals.select(*DEAL_COLUMNS)
-    return t.where(~F.col("_deleted")).select(*DEAL_COLUMNS)
+
+def current_stream_deals(store: TableStore, base_deals: DataFrame, log_schema: T.StructType) -> DataFrame:
+    """The snapshot with, per deal, the latest logged edit applied.
+
+    The snapshot stays the base (it holds the notes that upserts keep, also
+    for deals deleted and later re-inserted); the log reduces to one edit per
+    deal with map-side combine, so reads cost the table plus the distinct
+    edited deals.
+    """
+    log = store.read_appended(EDIT_LOG, log_schema)
+    base = base_deals.select(*DEAL_COLUMNS)
+    if log is None:
+        return base
+    return apply_edits(base, log.groupBy("deal_id").agg(F.max("e").alias("e")))
 
 
 def _upsert_keyed(store: TableStore, name: str, keys: list[str]):
