@@ -107,7 +107,7 @@ def stream_won_revenue_by_day(spark: SparkSession, feed_dir: str, store: TableSt
                               max_files: int = 1, available_now: bool = True) -> DataFrame | None:
     """Daily totals of won edits by the UTC day they happened; stored totals updated per batch."""
     src = read_feed(spark, feed_dir, max_files).dropDuplicates(["update_id"])
-    won = src.where(~is_delete() & is_won())
+    won = src.where((F.lower(F.trim("op")) == "upsert") & is_won())
     daily = won.groupBy(utc_day("changed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("won_edits"),
         F.sum("deal_value").cast(SUM_MONEY).alias("won_value"))
