@@ -179,3 +179,33 @@ def stage_absorption_probabilities(transitions: DataFrame) -> DataFrame:
         return pd.DataFrame({"stage": list(out), "p_won": list(out.values())})
 
     return moves.groupBy(F.lit(0).alias("_g")).applyInPandas(absorb, _ABSORB_SCHEMA)
+
+
+def stage_velocity(deals: DataFrame, feed: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long deals stay in each stage, from the ordered change feed.
+
+    A deal's sequence is as in `stage_transition_counts` (snapshot stage, then
+    upserts by changed_at and update_id).  A move is an entry whose stage
+    differs from the previous entry's; it starts a stay in the new stage that
+    ends at the deal's next move.  Per stage: completed_stays, avg_days (mean
+    length in days), median_days (approximate, from a bounded-memory sketch,
+    so a stage holding most stays never sorts them in one task) and
+    open_stays (stays with no later move yet).
+    """
+    edits = (dedupe_deal_updates(feed).where(~is_delete())
+             .select("deal_id", transition_stage().alias("s"), F.lit(1).alias("src"),
+                     "changed_at", "update_id"))
+    snap = deals.select("deal_id", transition_stage().alias("s"), F.lit(0).alias("src"),
+                        F.lit(None).cast("timestamp").alias("changed_at"),
+                        F.lit(None).cast("long").alias("update_id"))
+    w = Window.partitionBy("deal_id").orderBy("src", "changed_at", "update_id")
+    seq = snap.unionByName(edits).withColumn("prev", F.lag("s").over(w))
+    moves = seq.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("s")))
+    wm = Window.partitionBy("deal_id").orderBy("changed_at", "update_id")
+    stays = moves.select("s", "changed_at", F.lead("changed_at").over(wm).alias("ended_at"))
+    days = (F.unix_micros("ended_at") - F.unix_micros("changed_at")) / F.lit(86_400_000_000.0)
+    return (stays.groupBy(F.col("s").alias("stage"))
+            .agg(F.count("ended_at").alias("completed_stays"),
+                 F.avg(days).alias("avg_days"),
+                 F.percentile_approx(days, 0.5, accuracy).alias("median_days"),
+                 F.count_if(F.col("ended_at").isNull()).alias("open_stays")))

@@ -224,3 +224,7 @@ def pipeline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.deal_aging(read_table(spark, data_dir, "deals"), AS_OF)
+
+
+def stage_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.stage_velocity(read_table(spark, data_dir, "deals"), read_table(spark, data_dir, "deal_updates"))

@@ -149,3 +149,46 @@ def test_transition_counts_reconcile_with_sequences(spark, sf001):
     expected_steps = feed_rows.count() - only_feed
     assert t.agg(F.sum("transitions")).first()[0] == expected_steps
     assert in_deals.count() <= feed_rows.count()
+
+
+STAGE_NAMES = {"lead": "Lead", "qualified": "Qualified", "proposal": "Proposal", "negotiation": "Negotiation",
+               "closed won": "Closed Won", "closed lost": "Closed Lost", "in progress": "In Progress"}
+
+
+def _norm_stage(s):
+    if s is None:
+        return "Unknown"
+    t = s.strip()
+    return STAGE_NAMES.get(t.lower(), t)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stage_velocity_matches_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    deals = read_table(spark, data_dir, "deals").select("deal_id", "stage").toPandas()
+    upd = read_table(spark, data_dir, "deal_updates").toPandas().drop_duplicates()
+    upd = upd[upd["op"].str.strip().str.lower() != "delete"]
+    seqs = {}
+    for r in deals.itertuples():
+        seqs.setdefault(r.deal_id, []).append((0, None, None, _norm_stage(r.stage)))
+    for r in upd.itertuples():
+        seqs.setdefault(r.deal_id, []).append((1, r.changed_at, r.update_id, _norm_stage(r.stage)))
+    stays = {}
+    for entries in seqs.values():
+        entries.sort(key=lambda e: (e[0], e[1] if e[1] is not None else pd.Timestamp.min.tz_localize("UTC"), e[2] or 0))
+        moves = [(e[1], e[3]) for prev, e in zip(entries, entries[1:]) if prev[3] != e[3]]
+        for (t, s), nxt in zip(moves, moves[1:] + [None]):
+            stays.setdefault(s, []).append(None if nxt is None else (nxt[0] - t).total_seconds() / 86400)
+    got = {r.stage: r for r in feed.stage_velocity(read_table(spark, data_dir, "deals"),
+                                                    read_table(spark, data_dir, "deal_updates")).collect()}
+    assert set(got) == set(stays)
+    for s, vals in stays.items():
+        done = sorted(v for v in vals if v is not None)
+        r = got[s]
+        assert r.completed_stays == len(done) and r.open_stays == len(vals) - len(done)
+        if done:
+            assert r.avg_days == pytest.approx(sum(done) / len(done), rel=1e-9)
+            ranks = [i + 1 for i, v in enumerate(done) if abs(v - r.median_days) < 1e-9]
+            assert ranks and min(abs(k - 0.5 * len(done)) for k in ranks) <= 0.01 * len(done) + 1
+        else:
+            assert r.avg_days is None and r.median_days is None
