@@ -11,9 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.functions.measures import (
-    SUM_MONEY, is_lost, is_won, money_mean, win_rate,
-)
+from dealscope.functions.measures import SUM_MONEY, is_won, money_mean, win_rate
 from dealscope.functions.joins import skew_join
 from dealscope.functions.periods import in_range, month_start, year_bounds
 from dealscope.model import SalesModel

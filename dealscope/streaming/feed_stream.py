@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealscope.functions.measures import SUM_MONEY, canonical_stage, is_won
-from dealscope.model import DEAL_UPDATES, DEALS
-from dealscope.operators.feed import DEAL_COLUMNS, EDIT_COLUMNS, apply_edits, is_delete, utc_day
+from dealscope.model import DEAL_UPDATES
+from dealscope.operators.feed import DEAL_COLUMNS, EDIT_COLUMNS, apply_edits, utc_day
 from dealscope.sources.store import TableStore
 
 WON_BY_DAY = "stream_won_revenue_by_day"
