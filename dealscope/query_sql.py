@@ -1,4 +1,4 @@
-"""Reference SQL of the queries, for checking them against an independent engine.
+"""SQL statements of query results, for checking the queries against an independent engine.
 
 Each `<query>.sql` file beside the code that computes the query states its
 result in plain SQL (DuckDB dialect) over tables registered under their own
@@ -12,7 +12,7 @@ from importlib import resources
 _PACKAGES = ("dealscope.operators", "dealscope.plans", "dealscope.sources", "dealscope.streaming")
 
 
-def reference_sql() -> dict[str, str]:
+def query_sql() -> dict[str, str]:
     """Query name -> SQL text."""
     out: dict[str, str] = {}
     for pkg in _PACKAGES:

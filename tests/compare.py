@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference SQL run on DuckDB over the same Parquet tables."""
+"""Comparing Spark results with the SQL statement of the same result run on DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def duck_rows(con, sql):
 
 
 def assert_same(got, want, ordered: bool, label: str = "") -> None:
-    assert len(got) == len(want), f"{label}: {len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{label}: {len(got)} rows, the SQL gives {len(want)}"
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for i, (g, w) in enumerate(zip(got, want)):

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL on DuckDB.
+"""Every query with a SQL statement of its result returns the same rows as that SQL on DuckDB.
 
 Run on a regular scale and on the small tables with nulls, repeated rows and
 repeated keys; queries whose SQL ends in ORDER BY must also match in order.
@@ -7,11 +7,11 @@ repeated keys; queries whose SQL ends in ORDER BY must also match in order.
 import pytest
 
 from dealscope.plans import jobs, stored
-from dealscope.reference_sql import reference_sql
+from dealscope.query_sql import query_sql
 from tests.compare import assert_same, duck, duck_rows, is_ordered, spark_rows
 
 STREAMED = {"stream_deal_updates", "stream_won_revenue_by_day", "stream_stage_change_counts"}
-NAMES = [n for n in reference_sql() if n not in STREAMED]
+NAMES = [n for n in query_sql() if n not in STREAMED]
 
 
 def job(name):
@@ -20,9 +20,9 @@ def job(name):
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, request, name, which):
+def test_query_matches_its_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    sql = reference_sql()[name]
+    sql = query_sql()[name]
     got = spark_rows(job(name)(spark, data_dir))
     want = duck_rows(duck(data_dir), sql)
     assert_same(got, want, is_ordered(sql), f"{name}@{which}")
