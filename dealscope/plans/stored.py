@@ -279,8 +279,27 @@ def publish_views(m: SalesModel) -> list[str]:
     return ["accounts", "programs", "sales_reps", "deals", "vw_kpi_summary"]
 
 
+def publish_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the base tables of `data_dir` and the quarterly KPI view for SQL users.
+
+    Each table is a SQL view over its Parquet path with the declared column
+    types, so every query of it (and of `vw_kpi_summary`) lists the files
+    again and sees data added since publishing.
+    """
+    from dealscope.model import BASE_TABLES, SCHEMAS, table_path
+
+    for name in BASE_TABLES:
+        cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+                         for f in SCHEMAS[name].fields)
+        path = table_path(data_dir, name).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {cols} FROM parquet.`{path}`")
+    spark.sql(KPI_VIEW_SQL)
+    return list(BASE_TABLES) + ["vw_kpi_summary"]
+
+
 def publish_bi_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    publish_views(load_model(spark, data_dir))
+    """Publish the base tables and `vw_kpi_summary`; returns the view's current content."""
+    publish_tables(spark, data_dir)
     return spark.table("vw_kpi_summary")
 
 

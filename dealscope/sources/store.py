@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -127,12 +128,21 @@ class TableStore:
         self._commit(name, version, batch_id)
         return path
 
-    def write_set(self, name: str, frames: dict[str, DataFrame]) -> str:
-        """Write several tables as one version of `name`, committed together."""
+    def write_set(self, name: str, frames: dict[str, DataFrame], parallel: int = 4) -> str:
+        """Write several tables as one version of `name`, committed together.
+
+        The tables are independent Spark jobs, so up to `parallel` of them are
+        submitted at once; the commit happens only after all have been written.
+        """
         version = self._new_version()
         base = f"{self._table_dir(name)}/{version}"
-        for part, df in frames.items():
+
+        def save(item):
+            part, df = item
             df.write.mode("errorifexists").parquet(f"{base}/{part}")
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+            list(pool.map(save, frames.items()))
         self._commit(name, version, None)
         return base
 

@@ -236,3 +236,18 @@ def test_duplicate_accounts_by_brute_force(spark, odd):
     assert {(r.client_id, r.name_key) for r in got} == want
     for r in got:
         assert r.group_size == groups.loc[r.name_key, "count"] and r.keeper_id == groups.loc[r.name_key, "min"]
+
+
+def test_published_view_reads_data_added_later(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in ("accounts", "programs", "sales_reps"):
+        read_table(spark, sf0001, t).write.parquet(f"{folder}/{t}.parquet")
+    deals = read_table(spark, sf0001, "deals")
+    deals.write.parquet(f"{folder}/deals.parquet")
+    stored.publish_tables(spark, folder)
+    before = spark.sql("SELECT sum(deals_won) FROM vw_kpi_summary").first()[0]
+    extra = deals.where("lower(trim(stage)) = 'closed won'").limit(5).withColumn("deal_id", F.col("deal_id") + 10**12)
+    extra.write.mode("append").parquet(f"{folder}/deals.parquet")
+    after = spark.sql("SELECT sum(deals_won) FROM vw_kpi_summary").first()[0]
+    assert after == before + 5
+    assert spark.table("deals").schema == DEALS
