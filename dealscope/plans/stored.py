@@ -56,6 +56,7 @@ def _counts(spark: SparkSession, base: str, parts, label: str) -> DataFrame:
 
 
 def report_results(m: SalesModel, as_of: dt.date) -> dict[str, DataFrame]:
+    """The six weekly report results for as_of, by name."""
     return {
         "report_monthly_revenue": report.report_monthly_revenue(m, as_of),
         "report_by_program": report.report_by_program(m),
@@ -82,6 +83,7 @@ def weekly_sales_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_
 
 
 def dashboard_datasets(m: SalesModel, period: Period, program: str | None) -> dict[str, DataFrame]:
+    """The nine dashboard datasets for a period, with deals limited to one program name if given."""
     seg = dashboard.filter_segment(m, program=program) if program is not None else m
     _, end = period_bounds(period)
     return {
