@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.joins import skew_join
+from dealscope.sources.store import checkpoint_root
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -24,6 +25,18 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(value)) if str(value).isdigit() else 200
 
 
+def _bucketed(ranged: DataFrame) -> DataFrame:
+    """Tag range-partitioned rows with their bucket and materialize them once.
+
+    Range bounds come from sampling the input, which is only repeatable when
+    the input's row order is; the bucket sizes and the numbering must see the
+    same assignment, so the tagged rows are reliably checkpointed (to the
+    session's checkpoint folder) and both read that copy.
+    """
+    checkpoint_root(ranged.sparkSession)
+    return ranged.withColumn("_b", F.spark_partition_id()).checkpoint()
+
+
 def rank_keys(df: DataFrame, key: str, descending: bool = False, out: str = "rank",
               buckets: int | None = None) -> DataFrame:
     """Attach `rank()` semantics to every row: 1 + rows whose key sorts strictly first.
@@ -32,8 +45,7 @@ def rank_keys(df: DataFrame, key: str, descending: bool = False, out: str = "ran
     """
     order: Column = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = (counts.repartitionByRange(_buckets(df, buckets), order)
-              .withColumn("_b", F.spark_partition_id()))
+    ranged = _bucketed(counts.repartitionByRange(_buckets(df, buckets), order))
     per_bucket = ranged.groupBy("_b").agg(F.sum("_n").alias("_bn"))
     offsets = per_bucket.withColumn(
         "_off",
@@ -58,3 +70,38 @@ def dense_index(df: DataFrame, key: str, out: str = "idx", buckets: int | None =
     """0-based consecutive position of each row by a unique, non-null key (ascending)."""
     return rank_keys(df, key, descending=False, out=out, buckets=buckets).withColumn(
         out, F.col(out) - 1)
+
+
+def row_positions(df: DataFrame, order: list[Column], out: str = "pos", buckets: int | None = None) -> DataFrame:
+    """1-based position of every row in the total order `order` (which must be unique per row).
+
+    Rows are range-partitioned on `order` into ordered buckets, each bucket is
+    numbered locally and per-bucket offsets (one row per bucket) make the
+    numbers global.  A key with very many rows spans several buckets, so no
+    task holds more than its bucket's share.
+    """
+    ranged = _bucketed(df.repartitionByRange(_buckets(df, buckets), *order))
+    sizes = ranged.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
+    offsets = sizes.withColumn(
+        "_off", F.coalesce(F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)))
+    local = Window.partitionBy("_b").orderBy(*order)
+    return (ranged.join(F.broadcast(offsets.select("_b", "_off")), "_b")
+            .withColumn(out, (F.col("_off") + F.row_number().over(local)).cast("long"))
+            .drop("_b", "_off"))
+
+
+def with_predecessor(df: DataFrame, key: str, order: list[str], cols: list[str], prefix: str = "prev_") -> DataFrame:
+    """Each row with the given columns of the previous row of the same key (null on a key's first row).
+
+    Equivalent to `lag(...).over(Window.partitionBy(key).orderBy(*order))`, but
+    built from global positions and an equi-join on them, so a key holding a
+    large share of the rows is spread over many tasks.  `order` must make rows
+    of a key unique.
+    """
+    pos = row_positions(df, [F.col(key)] + [F.col(c) for c in order], "_pos")
+    prev = pos.select((F.col("_pos") + 1).alias("_pos"), F.col(key).alias("_prev_key"),
+                      *[F.col(c).alias(prefix + c) for c in cols])
+    j = pos.join(prev, "_pos", "left")
+    same = F.col("_prev_key").eqNullSafe(F.col(key))
+    return j.select(*df.columns, *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in cols])

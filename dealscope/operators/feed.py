@@ -14,11 +14,12 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealscope.functions.measures import LOST, WON, canonical_stage
+from dealscope.functions.ranking import with_predecessor
 from dealscope.model import DEALS
 
 EDIT_COLUMNS = ("client_id", "program_id", "rep_id", "deal_value", "stage", "close_date", "created_at")
@@ -109,19 +110,27 @@ def transition_stage(c="stage"):
     return F.coalesce(canonical_stage(c), F.lit("Unknown"))
 
 
-def stage_transition_counts(deals: DataFrame, feed: DataFrame) -> DataFrame:
-    """Counts of consecutive stage pairs over each deal's snapshot stage and ordered upserts."""
+def _stage_sequences(deals: DataFrame, feed: DataFrame) -> DataFrame:
+    """Entries (deal_id, s, src, changed_at, update_id): the snapshot stage (src 0), then upserts."""
     edits = (dedupe_deal_updates(feed).where(~is_delete())
              .select("deal_id", transition_stage().alias("s"), F.lit(1).alias("src"),
                      "changed_at", "update_id"))
     snap = deals.select("deal_id", transition_stage().alias("s"), F.lit(0).alias("src"),
                         F.lit(None).cast("timestamp").alias("changed_at"),
                         F.lit(None).cast("long").alias("update_id"))
-    seq = snap.unionByName(edits)
-    w = Window.partitionBy("deal_id").orderBy("src", "changed_at", "update_id")
-    steps = seq.select("deal_id", F.lag("s").over(w).alias("from_stage"), F.col("s").alias("to_stage"))
-    return (steps.where(F.col("from_stage").isNotNull())
-            .groupBy("from_stage", "to_stage")
+    return snap.unionByName(edits)
+
+
+def stage_transition_counts(deals: DataFrame, feed: DataFrame) -> DataFrame:
+    """Counts of consecutive stage pairs over each deal's snapshot stage and ordered upserts.
+
+    The predecessor of each entry comes from global positions (see
+    `with_predecessor`), so a deal with a huge number of edits is not held
+    by one task.
+    """
+    seq = with_predecessor(_stage_sequences(deals, feed), "deal_id", ["src", "changed_at", "update_id"], ["s"])
+    return (seq.where(F.col("prev_s").isNotNull())
+            .groupBy(F.col("prev_s").alias("from_stage"), F.col("s").alias("to_stage"))
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.count_distinct("deal_id").alias("deals")))
 
@@ -190,22 +199,22 @@ def stage_velocity(deals: DataFrame, feed: DataFrame, accuracy: int = 10000) ->
     ends at the deal's next move.  Per stage: completed_stays, avg_days (mean
     length in days), median_days (approximate, from a bounded-memory sketch,
     so a stage holding most stays never sorts them in one task) and
-    open_stays (stays with no later move yet).
+    open_stays (stays with no later move yet).  Predecessors come from global
+    positions, so no deal's entries are gathered in one task.
     """
-    edits = (dedupe_deal_updates(feed).where(~is_delete())
-             .select("deal_id", transition_stage().alias("s"), F.lit(1).alias("src"),
-                     "changed_at", "update_id"))
-    snap = deals.select("deal_id", transition_stage().alias("s"), F.lit(0).alias("src"),
-                        F.lit(None).cast("timestamp").alias("changed_at"),
-                        F.lit(None).cast("long").alias("update_id"))
-    w = Window.partitionBy("deal_id").orderBy("src", "changed_at", "update_id")
-    seq = snap.unionByName(edits).withColumn("prev", F.lag("s").over(w))
-    moves = seq.where(F.col("prev").isNotNull() & (F.col("prev") != F.col("s")))
-    wm = Window.partitionBy("deal_id").orderBy("changed_at", "update_id")
-    stays = moves.select("s", "changed_at", F.lead("changed_at").over(wm).alias("ended_at"))
-    days = (F.unix_micros("ended_at") - F.unix_micros("changed_at")) / F.lit(86_400_000_000.0)
-    return (stays.groupBy(F.col("s").alias("stage"))
-            .agg(F.count("ended_at").alias("completed_stays"),
-                 F.avg(days).alias("avg_days"),
-                 F.percentile_approx(days, 0.5, accuracy).alias("median_days"),
-                 F.count_if(F.col("ended_at").isNull()).alias("open_stays")))
+    seq = with_predecessor(_stage_sequences(deals, feed), "deal_id", ["src", "changed_at", "update_id"], ["s"])
+    moves = seq.where(F.col("prev_s").isNotNull() & (F.col("prev_s") != F.col("s"))).select(
+        "deal_id", "s", "changed_at", "update_id")
+    steps = with_predecessor(moves, "deal_id", ["changed_at", "update_id"], ["s", "changed_at"], prefix="before_")
+    completed = steps.where(F.col("before_s").isNotNull()).select(
+        F.col("before_s").alias("stage"),
+        ((F.unix_micros("changed_at") - F.unix_micros("before_changed_at"))
+         / F.lit(86_400_000_000.0)).alias("days"))
+    done = completed.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("completed_stays"), F.avg("days").alias("avg_days"),
+        F.percentile_approx("days", 0.5, accuracy).alias("median_days"))
+    started = moves.groupBy(F.col("s").alias("stage")).agg(F.count(F.lit(1)).alias("_moves"))
+    j = started.join(done, "stage", "left")
+    return j.select("stage", F.coalesce("completed_stays", F.lit(0)).cast("long").alias("completed_stays"),
+                    "avg_days", "median_days",
+                    (F.col("_moves") - F.coalesce("completed_stays", F.lit(0))).cast("long").alias("open_stays"))

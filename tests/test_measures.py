@@ -63,3 +63,18 @@ def test_rank_keys_matches_brute_force(spark, descending):
         else:
             before = sum(1 for w in values if w is not None and w < v)
         assert got[i] == 1 + before, (i, v)
+
+
+def test_with_predecessor_equals_lag_when_one_key_spans_buckets(spark):
+    from pyspark.sql import Window
+
+    from dealscope.functions.ranking import row_positions, with_predecessor
+    # Key 7 holds a third of the rows, so its sequence crosses bucket boundaries.
+    df = spark.range(900).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 40).alias("k"),
+        F.col("id").alias("t"), (F.col("id") * 13 % 101).alias("v"))
+    got = with_predecessor(df, "k", ["t"], ["v"], buckets=6)
+    want = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("k").orderBy("t")))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    pos = [r.pos for r in row_positions(df, [F.col("k"), F.col("t")], buckets=6).collect()]
+    assert sorted(pos) == list(range(1, 901))
