@@ -91,7 +91,8 @@ def row_positions(df: DataFrame, order: list[Column], out: str = "pos", buckets:
             .drop("_b", "_off"))
 
 
-def with_predecessor(df: DataFrame, key: str, order: list[str], cols: list[str], prefix: str = "prev_") -> DataFrame:
+def with_predecessor(df: DataFrame, key: str, order: list[str], cols: list[str], prefix: str = "prev_",
+                     buckets: int | None = None) -> DataFrame:
     """Each row with the given columns of the previous row of the same key (null on a key's first row).
 
     Equivalent to `lag(...).over(Window.partitionBy(key).orderBy(*order))`, but
@@ -99,7 +100,7 @@ def with_predecessor(df: DataFrame, key: str, order: list[str], cols: list[str],
     large share of the rows is spread over many tasks.  `order` must make rows
     of a key unique.
     """
-    pos = row_positions(df, [F.col(key)] + [F.col(c) for c in order], "_pos")
+    pos = row_positions(df, [F.col(key)] + [F.col(c) for c in order], "_pos", buckets)
     prev = pos.select((F.col("_pos") + 1).alias("_pos"), F.col(key).alias("_prev_key"),
                       *[F.col(c).alias(prefix + c) for c in cols])
     j = pos.join(prev, "_pos", "left")
