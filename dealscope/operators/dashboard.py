@@ -449,3 +449,32 @@ def pipeline_coverage(m: SalesModel, targets: DataFrame, as_of: dt.date = dt.dat
                     open_value.alias("open_value"), remaining.alias("remaining_target"),
                     F.when(remaining > 0, money_pct(open_value, remaining, 1)).alias("coverage_pct")) \
         .orderBy("month")
+
+
+def industry_kpi_cards(m: SalesModel, period: Period = (2025, "Q3")) -> DataFrame:
+    """Card metrics for one period computed separately for every client industry.
+
+    One row per industry value of accounts exactly as stored (null is a value
+    of its own); its deals are those of its accounts closing in the period.
+    Deals are reduced per client before the join to accounts, so a client with
+    a large share of the deals is combined map-side.
+    """
+    won, lost = is_won(), is_lost()
+    per_client = (deals_in_period(m.deals, period).where(F.col("client_id").isNotNull())
+                  .groupBy("client_id")
+                  .agg(F.sum(F.when(won, F.col("deal_value"))).alias("won_sum"),
+                       F.count_if(won).alias("won"),
+                       F.count_if(won & F.col("deal_value").isNotNull()).alias("valued"),
+                       F.count_if(lost).alias("lost")))
+    g = (m.accounts.select("client_id", "industry").join(per_client, "client_id", "left")
+         .groupBy("industry")
+         .agg(F.sum("won_sum").alias("won_sum"),
+              F.coalesce(F.sum("won"), F.lit(0)).cast("long").alias("deals_won"),
+              F.coalesce(F.sum("valued"), F.lit(0)).alias("valued"),
+              F.coalesce(F.sum("lost"), F.lit(0)).alias("lost"),
+              F.count(F.lit(1)).alias("accounts")))
+    return g.select("industry", "accounts",
+                    F.coalesce(F.col("won_sum"), F.lit(0)).cast(SUM_MONEY).alias("revenue"),
+                    "deals_won",
+                    ratio_double(F.col("won_sum"), F.col("valued")).alias("avg_deal"),
+                    win_rate(F.col("deals_won"), F.col("lost")).alias("win_rate"))

@@ -279,3 +279,8 @@ def deal_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed and open stays per stage, with mean and median days."""
     return feed.stage_velocity(read_table(spark, data_dir, "deals"), read_table(spark, data_dir, "deal_updates"))
+
+
+def industry_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard cards for 2025 Q3 computed per client industry."""
+    return dashboard.industry_kpi_cards(load_model(spark, data_dir), (2025, "Q3"))
