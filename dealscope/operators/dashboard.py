@@ -25,7 +25,8 @@ from dealscope.functions.periods import (
 )
 from dealscope.model import SalesModel
 from dealscope.operators.facts import monthly_deal_facts, range_cards
-from dealscope.operators.report import _joined_recent, recent_order
+from dealscope.operators.kpis import won_by_program_name
+from dealscope.operators.report import joined_recent, recent_order
 
 DEFAULT_CARD_PERIODS: tuple[Period, ...] = ((2025, "Q1"), (2025, "Q2"), (2025, "Q3"), (2025, "H1"))
 
@@ -273,7 +274,7 @@ def recent_deals_feed(m: SalesModel, n: int = 10) -> DataFrame:
     The rep is a left join applied after the top n is chosen, because it can
     neither drop nor repeat a deal.
     """
-    top = _joined_recent(m, n)
+    top = joined_recent(m, n)
     status = F.when(is_won(), "Won").when(is_lost(), "Lost").otherwise("In Progress")
     j = top.join(m.reps.select("rep_id", F.col("full_name").alias("rep")), "rep_id", "left")
     return j.select("deal_id", F.col("client_name").alias("client"), "program", "region",
@@ -310,7 +311,6 @@ def monthly_kpi_snapshot(m: SalesModel) -> DataFrame:
 
 def program_mix(m: SalesModel, period: Period = (2025, "FY")) -> DataFrame:
     """Share of won revenue per program name within the period, as whole percents."""
-    from dealscope.operators.kpis import won_by_program_name
     g = won_by_program_name(deals_in_period(m.deals, period), m.programs)
     total = F.sum("revenue").over(Window.partitionBy())
     return g.select("program_name", "revenue", money_pct(F.col("revenue"), total, 0).alias("pct_share"))

@@ -59,7 +59,7 @@ def recent_order():
     return (F.col("close_date").desc_nulls_last(), F.col("deal_id").desc())
 
 
-def _joined_recent(m: SalesModel, n: int) -> DataFrame:
+def joined_recent(m: SalesModel, n: int) -> DataFrame:
     """The n latest deals (close date descending, nulls last, deal id descending)
     that have a matching account and program."""
     d = (m.deals.where(F.col("client_id").isNotNull() & F.col("program_id").isNotNull())
@@ -71,7 +71,7 @@ def _joined_recent(m: SalesModel, n: int) -> DataFrame:
 
 def recent_deals(m: SalesModel, n: int = 20) -> DataFrame:
     """The n deals with the latest close dates, any stage, with client, program and region."""
-    return _joined_recent(m, n).select("deal_id", "client_name", "program", "region",
+    return joined_recent(m, n).select("deal_id", "client_name", "program", "region",
                                        "deal_value", "close_date", "stage").orderBy(*recent_order())
 
 
