@@ -144,18 +144,29 @@ def account_activity(m: SalesModel) -> DataFrame:
         F.col("deals").isNull().cast("double").alias("no_deals"))
 
 
-def account_churn_risk(m: SalesModel) -> DataFrame:
-    """Churn risk of each active account, learned from accounts already marked inactive.
+CHURN_FEATURES = ["log_deals", "won_share", "lost_share", "log_revenue", "years_idle", "age_years", "no_deals"]
 
-    Output: client_id, churn_risk (probability of becoming inactive) and
-    risk_rank (1 = riskiest; ties share a rank).
+
+def churn_model(m: SalesModel):
+    """Logistic regression of inactivity on account activity, fitted on accounts whose status is known.
+
+    Returns (model, data): data is `account_activity` with label and features.
     """
     a = account_activity(m).withColumn(
         "label", F.when(F.col("is_active").isNotNull(), (~F.col("is_active")).cast("double")))
-    feats = ["log_deals", "won_share", "lost_share", "log_revenue", "years_idle", "age_years", "no_deals"]
-    data = VectorAssembler(inputCols=feats, outputCol="features").transform(a)
+    data = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features").transform(a)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                regParam=0.01).fit(data.where(F.col("label").isNotNull()))
+    return model, data
+
+
+def account_churn_risk(m: SalesModel) -> DataFrame:
+    """Churn risk of each active account, learned from accounts already marked inactive.
+
+    Output: client_id, churn_risk (probability of becoming inactive) and
+    risk_rank (1 = riskiest; ties share a rank).
+    """
+    model, data = churn_model(m)
     scored = model.transform(data.where(F.col("is_active") == F.lit(True))).select(
         "client_id", vector_to_array("probability")[1].alias("churn_risk"))
     return rank_keys(scored, "churn_risk", descending=True, out="risk_rank")

@@ -192,3 +192,46 @@ def test_stage_velocity_matches_brute_force(spark, request, which):
             assert ranks and min(abs(k - 0.5 * len(done)) for k in ranks) <= 0.01 * len(done) + 1
         else:
             assert r.avg_days is None and r.median_days is None
+
+
+def test_churn_model_ranks_inactive_accounts_higher(spark, sf001):
+    """The model must rank inactive accounts above active ones more often than not.
+
+    In these tables inactive and active accounts have nearly the same activity
+    profile, so only a weak signal exists to learn.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    model, data = learn.churn_model(load_model(spark, sf001))
+    scored = model.transform(data.where("label is not null")).select(
+        "client_id", "label", vector_to_array("probability")[1].alias("p")).toPandas()
+    ranks = scored["p"].rank()
+    pos = scored["label"] == 1.0
+    n_pos, n_neg = int(pos.sum()), int((~pos).sum())
+    auc = (ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+    assert auc > 0.5, auc
+    assert scored["p"].between(0, 1).all()
+
+
+def test_segment_forecast_matches_least_squares(spark, sf001):
+    import datetime as dt
+
+    import numpy as np
+    m = load_model(spark, sf001)
+    got = learn.monthly_revenue_forecast(m, dt.date(2025, 10, 31), 24, 3).toPandas()
+    deals = m.deals.toPandas()
+    progs = m.programs.toPandas()[["program_id", "program_name"]]
+    key = deals["stage"].str.strip().str.lower()
+    won = deals[(key == "closed won") & deals["close_date"].notna() & deals["program_id"].notna()]
+    won = won[(won["close_date"] >= dt.date(2023, 11, 1)) & (won["close_date"] <= dt.date(2025, 10, 31))]
+    won = won.merge(progs, on="program_id")
+    won["t"] = [(d.year - 2023) * 12 + d.month - 11 for d in won["close_date"]]
+    for name, g in won.groupby("program_name"):
+        y = np.zeros(24)
+        for t, v in zip(g["t"], g["deal_value"]):
+            if v is not None and not pd.isna(v):
+                y[t] += float(v)
+        slope, intercept = np.polyfit(np.arange(24), y, 1)
+        want = [max(intercept + slope * (23 + k), 0.0) for k in (1, 2, 3)]
+        rows = got[(got["segment_type"] == "program") & (got["segment"] == name)].sort_values("month")
+        assert [float(v) for v in rows["forecast_revenue"]] == pytest.approx(want, abs=0.01), name
