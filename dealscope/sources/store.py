@@ -95,7 +95,8 @@ class TableStore:
         log = self._log(name)
         if log is None:
             return None
-        row = log.orderBy(F.col("seq").desc()).select("seq", "version", "batch_id").first()
+        row = (log.orderBy(F.col("seq").desc(), F.col("committed_at").desc(), F.col("version").desc())
+               .select("seq", "version", "batch_id").first())
         return None if row is None else row.asDict()
 
     def current_path(self, name: str) -> str | None:
