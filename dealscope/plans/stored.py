@@ -22,11 +22,12 @@ from dealscope.model import (
     ACCOUNTS, DEALS, FLAT_EXPORT, MONTHLY_KPIS, SalesModel, load_model, read_table,
 )
 from dealscope.operators import dashboard, feed, flat, learn, quality, report
-from dealscope.sources.csv import read_csv, write_options
+from dealscope.sources.csv import CSV_OPTIONS, read_csv, write_options
 from dealscope.sources.store import TableStore
 from dealscope.sources.tables import read_checked
 
 AS_OF = dt.date(2025, 10, 31)
+CSV_READ = {k: v for k, v in CSV_OPTIONS.items() if k not in ("nullValue", "emptyValue", "mode")}
 
 REPORT_RESULTS = ("report_monthly_revenue", "report_by_program", "report_by_region",
                   "report_rep_performance", "recent_deals", "executive_kpis")
@@ -45,9 +46,14 @@ def _checked_model(spark: SparkSession, data_dir: str) -> SalesModel:
         targets=read_table(spark, data_dir, "targets"))
 
 
-def _counts(spark: SparkSession, base: str, parts, label: str) -> DataFrame:
+def _counts(spark: SparkSession, base: str, parts, label: str, fmt: str = "parquet") -> DataFrame:
     """Rows stored in each table of a committed set, read back from storage."""
-    frames = [spark.read.parquet(f"{base}/{p}").agg(F.count(F.lit(1)).alias("row_count"))
+    def stored_rows(path):
+        if fmt == "csv":
+            return spark.read.options(**CSV_READ).csv(path)
+        return spark.read.format(fmt).load(path)
+
+    frames = [stored_rows(f"{base}/{p}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(p).alias(label), "row_count") for p in parts]
     out = frames[0]
     for f in frames[1:]:
@@ -68,17 +74,19 @@ def report_results(m: SalesModel, as_of: dt.date) -> dict[str, DataFrame]:
 
 
 def weekly_sales_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
-                        store: TableStore | None = None) -> DataFrame:
+                        store: TableStore | None = None, fmt: str = "parquet") -> DataFrame:
     """Build the six report results for as_of and store them under a folder named for it.
 
-    A rerun for the same date commits a new version of that date's set, which
+    `fmt` is "parquet" or "csv" (with a header, for spreadsheet users).  A
+    rerun for the same date commits a new version of that date's set, which
     replaces it as a whole; other dates are untouched.
     """
     store = store or TableStore.for_data(spark, data_dir)
     m = _checked_model(spark, data_dir)
     name = f"weekly_report/{as_of.isoformat()}"
-    base = store.write_set(name, report_results(m, as_of))
-    return _counts(spark, base, REPORT_RESULTS, "result_name").select(
+    options = write_options() if fmt == "csv" else None
+    base = store.write_set(name, report_results(m, as_of), fmt=fmt, options=options)
+    return _counts(spark, base, REPORT_RESULTS, "result_name", fmt).select(
         F.lit(as_of).alias("report_date"), "result_name", "row_count")
 
 

@@ -129,7 +129,8 @@ class TableStore:
         self._commit(name, version, batch_id)
         return path
 
-    def write_set(self, name: str, frames: dict[str, DataFrame], parallel: int = 4) -> str:
+    def write_set(self, name: str, frames: dict[str, DataFrame], parallel: int = 4,
+                  fmt: str = "parquet", options: dict | None = None) -> str:
         """Write several tables as one version of `name`, committed together.
 
         The tables are independent Spark jobs, so up to `parallel` of them are
@@ -140,7 +141,7 @@ class TableStore:
 
         def save(item):
             part, df = item
-            df.write.mode("errorifexists").parquet(f"{base}/{part}")
+            df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(f"{base}/{part}")
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
             list(pool.map(save, frames.items()))

@@ -251,3 +251,14 @@ def test_published_view_reads_data_added_later(spark, sf0001):
     after = spark.sql("SELECT sum(deals_won) FROM vw_kpi_summary").first()[0]
     assert after == before + 5
     assert spark.table("deals").schema == DEALS
+
+
+def test_weekly_report_as_csv(spark, sf0001):
+    store = fresh_store(spark)
+    got = {r.result_name: r.row_count for r in
+           stored.weekly_sales_report(spark, sf0001, dt.date(2025, 10, 31), store, fmt="csv").collect()}
+    m = load_model(spark, sf0001)
+    assert got == {k: v.count() for k, v in stored.report_results(m, dt.date(2025, 10, 31)).items()}
+    path = store.current_path("weekly_report/2025-10-31")
+    header = spark.read.text(f"{path}/report_by_program").first()[0]
+    assert header == "program_name,revenue,deals,avg_deal"
