@@ -306,3 +306,27 @@ def deal_aging(deals: DataFrame, as_of: dt.date = dt.date(2025, 10, 31)) -> Data
                  F.avg(age).cast("double").alias("avg_age_days"))
             .select("stage", "age_band", F.col("band_order").cast("int"), "deals", "open_value",
                     "avg_age_days"))
+
+
+def win_rate_by_program(m: SalesModel) -> DataFrame:
+    """Won, lost and total deals, win rate and won revenue per program name.
+
+    Deals are counted per program_id (map-side combined), joined to programs,
+    and ids sharing a name merge.  Win rate is 100 x won / (won + lost) to one
+    decimal, exact; revenue counts null values as 0.  Highest win rate first,
+    then name.
+    """
+    won = is_won()
+    per_id = (m.deals.where(F.col("program_id").isNotNull()).groupBy("program_id")
+              .agg(F.count_if(won).alias("won"), F.count_if(is_lost()).alias("lost"),
+                   F.count(F.lit(1)).alias("total"),
+                   F.sum(F.when(won, F.coalesce(F.col("deal_value"), F.lit(0))).otherwise(F.lit(0)))
+                   .alias("revenue")))
+    g = (per_id.join(m.programs.select("program_id", "program_name"), "program_id")
+         .groupBy("program_name")
+         .agg(F.sum("won").cast("long").alias("won"), F.sum("lost").cast("long").alias("lost"),
+              F.sum("total").cast("long").alias("total"),
+              F.sum("revenue").cast(SUM_MONEY).alias("won_revenue")))
+    return (g.select("program_name", "won", "lost", "total",
+                     win_rate(F.col("won"), F.col("lost")).alias("win_rate_pct"), "won_revenue")
+            .orderBy(F.col("win_rate_pct").desc_nulls_last(), F.col("program_name").asc_nulls_first()))

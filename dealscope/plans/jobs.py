@@ -284,3 +284,8 @@ def stage_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def industry_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard cards for 2025 Q3 computed per client industry."""
     return dashboard.industry_kpi_cards(load_model(spark, data_dir), (2025, "Q3"))
+
+
+def win_rate_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won, lost and total deals, win rate and won revenue per program name."""
+    return kpis.win_rate_by_program(load_model(spark, data_dir))
