@@ -119,3 +119,13 @@ def test_revenue_drilldown_levels_add_up(m):
     total = [r for r in got if r[0] == "total"][0]
     for level in ("region", "state"):
         assert sum(r[4] for r in got if r[0] == level) == total[4]
+
+
+def test_recent_deals_fallback_and_candidate_paths_agree(m):
+    from dealscope.operators.report import joined_recent
+    full = [11, 10, 13, 5, 4, 8, 3, 2, 1, 12, 9, 7]
+    # Too few candidates survive: the full join decides.
+    assert [r.deal_id for r in joined_recent(m, 20, oversample=1).collect()] == full
+    # Enough survivors among the candidates.
+    assert [r.deal_id for r in joined_recent(m, 3, oversample=1).collect()] == full[:3]
+    assert [r.deal_id for r in joined_recent(m, 5, oversample=2).collect()] == full[:5]
