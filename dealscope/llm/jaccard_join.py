@@ -4,8 +4,9 @@ If two sets are similar enough, then under any order of all tokens their first f
 common.  Rare tokens first makes few documents meet; other orders keep pairs apart that met by
 chance.  Only pairs that meet under every order are compared.
 
-1. Every shingle's frequency in the corpus is counted (`corpus_counts`), and each document keeps its
-   prefix under each order, without shingles that no other document has.  Most documents have none left.
+1. Five eighths of all shingles, chosen by hash, are counted in the whole corpus (`corpus_counts`).  They
+   come first in every order and fill nearly all prefixes.  Each document leaves out of its prefix what
+   no other document has, and most have nothing left.
 2. Documents with equal sets become one.
 3. Documents that meet under the first order, directly or by way of others, form a neighbourhood.
    Neighbourhoods are cut into blocks, and each pair of blocks is compared in a task of its own, which
@@ -29,6 +30,8 @@ from dealscope.llm.shared import WordHashes, partitions, rolling, stored
 #: Odd factors that shuffle hashes: with a token's frequency class, each gives one order of all tokens.
 _ORDERS = tuple(np.uint64(x) for x in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
 _COLUMNS = 4096
+#: Frequency class of shingles that weren't counted; they come last in every order.
+_UNKNOWN = 255
 
 
 def _shingles(text: bytes, width: int, hashes: WordHashes) -> np.ndarray:
@@ -37,6 +40,10 @@ def _shingles(text: bytes, width: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(rolling(hashes.of(words), min(width, len(words)) or 1))
 
 
+def _counted(shingles: np.ndarray) -> np.ndarray:
+    return shingles % np.uint64(8) < 5
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, block_documents: int = 1_000) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, n_links.
 
@@ -56,33 +63,37 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, block_do
     def profile(table: pa.Table, told: pa.Table) -> pa.Table:
         table, texts = in_order(table)
         own = sets(texts)
-        keys = np.concatenate([np.empty(0, np.uint64), *own])
-        frequency = np.split(classes(told, keys, parts), np.cumsum([len(x) for x in own])[:-1])
-        prefixes = [_prefixes(x, f, percent) for x, f in zip(own, frequency)]
-        met = [all(len(p) for p in x) for x in prefixes]
-        blobs = lambda xs: pa.array([x.tobytes() if m else None for x, m in zip(xs, met)], pa.binary())
+        together = np.concatenate([np.empty(0, np.uint64), *own])
+        counted = _counted(together)
+        frequency = np.full(len(together), _UNKNOWN, np.uint8)
+        frequency[counted] = classes(told, together[counted], parts)
+        frequency = np.split(frequency, np.cumsum([len(x) for x in own])[:-1])
+        first = [prefixes(x[f > 0], f[f > 0], len(x), percent)[0] for x, f in zip(own, frequency)]
+        if_met = lambda values, kind: pa.array([x if len(p) else None for x, p in zip(values, first)], kind)
         return pa.table({
             "doc_id": table["doc_id"], "n_shingles": pa.array([len(x) for x in own], pa.int64()),
-            "content": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).hexdigest() if m else None
-                                 for x, m in zip(own, met)], pa.string()),
-            "shingles": blobs(own), "first": pa.array([x[0].view(np.int64) if m else None for x, m in zip(prefixes, met)],
-                                                      pa.list_(pa.int64())),
-            **{f"order{n}": blobs([x[n] for x in prefixes]) for n in range(len(_ORDERS))}})
+            "content": if_met((hashlib.blake2b(x, digest_size=16).hexdigest() for x in own), pa.string()),
+            "first": if_met((x.view(np.int64) for x in first), pa.list_(pa.int64())),
+            "shared": if_met((x[f > 0].tobytes() for x, f in zip(own, frequency)), pa.binary()),
+            "frequency": if_met((f[f > 0].tobytes() for f in frequency), pa.binary())})
+
+    def asked(texts: list[bytes]) -> tuple[np.ndarray, None]:
+        together = np.concatenate([np.empty(0, np.uint64), *sets(texts)])
+        return together[_counted(together)], None
 
-    told = ask(documents, lambda texts: (np.concatenate([np.empty(0, np.uint64), *sets(texts)]), None))
+    told = ask(documents, asked)
     kind = dict(docs.dtypes)["doc_id"]
     profiles = stored(documents.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInArrow(
-        profile, f"doc_id {kind}, n_shingles long, content string, shingles binary, first array<long>, "
-                 + ", ".join(f"order{n} binary" for n in range(len(_ORDERS)))))
+        profile, f"doc_id {kind}, n_shingles long, content string, first array<long>, shared binary, frequency binary"))
 
     met = profiles.where("content is not null and doc_id is not null")
-    held = ["n_shingles", "shingles", "first", *(f"order{n}" for n in range(len(_ORDERS)))]
+    held = ["n_shingles", "first", "shared", "frequency"]
     kinds = stored(met.groupBy("content").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in held)))
     meetings = kinds.select("node", F.explode("first").alias("token"))
     hubs = meetings.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     near = connected_components(meetings.join(hubs, "token").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    links = stored(_compared(kinds.join(near, "node"), kind, percent, block_documents))
+    links = stored(_compared(kinds.drop("first"), near, kind, percent, block_documents))
 
     joined = connected_components(links.select(F.col("node").alias("a"), F.col("parent").alias("b")))
     found = (kinds.select("content", "node", (F.col("copies") - 1).alias("others"))
@@ -95,45 +106,44 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, block_do
     return met.join(found, "content").select(*alone.columns).union(alone)
 
 
-def _prefixes(own: np.ndarray, frequency: np.ndarray, percent: int) -> list[np.ndarray]:
-    """The first tokens under each order, less those that no other document has.
+def prefixes(shared: np.ndarray, frequency: np.ndarray, size: int, percent: int) -> list[np.ndarray]:
+    """What is left of a set's prefix under each order.
 
-    A partner shares at least `percent` of this set, so it can't miss one more than the rest.
+    `shared` are its shingles without those that are known to be in no other set; these come first in
+    every order.  A partner has at least `percent` of the `size` shingles, so it can't miss one more
+    than the rest, and that many form the prefix.
     """
-    length = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
-    single = int((frequency == 0).sum())
-    if single >= length:
-        return [own[:0]] * len(_ORDERS)
-    out = []
-    for factor in _ORDERS:
-        order = np.lexsort((own * factor, frequency))[single:length]
-        out.append(own[order])
-    return out
-
-
-def _compared(kinds: DataFrame, kind: str, percent: int, block_documents: int) -> DataFrame:
+    length = size - -(-percent * size // 100) + 1 - (size - len(shared))
+    if not size or length <= 0:
+        return [shared[:0]] * len(_ORDERS)
+    return [shared[np.lexsort((shared * factor, frequency))[:length]] for factor in _ORDERS]
+
+
+def _compared(kinds: DataFrame, near: DataFrame, kind: str, percent: int, block_documents: int) -> DataFrame:
     """Links of each neighbourhood as a forest: content, node, parent, links (rows linked, copies included)."""
-    sizes = kinds.groupBy("component").agg(F.ceil(F.count("*") / block_documents).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
-    dealt = kinds.join(sizes, "component").withColumn("block", block)
+    sizes = near.groupBy("component").agg(F.ceil(F.count("*") / block_documents).cast("int").alias("blocks"))
+    dealt = kinds.join(near.join(sizes, "component"), "node").withColumn(
+        "block", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))  # each block meets all blocks, its own too
     dealt = dealt.withColumn("other", other).select(
-        "*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        "*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).drop("blocks", "other")
 
     def links(table: pa.Table) -> pa.Table:
         table = table.sort_by("content")
         cross = table["low"][0] != table["high"][0]
         side = np.array(table["block"]) == table["low"][0].as_py()
-        blobs = {c: [np.frombuffer(x, np.uint64) for x in table[c].to_pylist()]
-                 for c in ("shingles", *(f"order{n}" for n in range(len(_ORDERS))))}
+        shared = [np.frombuffer(x, np.uint64) for x in table["shared"].to_pylist()]
+        sizes = np.array(table["n_shingles"]).astype(np.int64)
+        first = [prefixes(x, np.frombuffer(f, np.uint8), n, percent)
+                 for x, f, n in zip(shared, table["frequency"].to_pylist(), sizes.tolist())]
         pairs = np.outer(side, ~side) if cross else np.ones((len(side), len(side)), bool)
         pairs |= pairs.T
         np.fill_diagonal(pairs, False)
         for n in range(len(_ORDERS)):  # they must meet under every order
-            pairs &= shared_tokens(blobs[f"order{n}"]) > 0
+            pairs &= shared_tokens([x[n] for x in first]) > 0
         left = np.flatnonzero(pairs.any(axis=1))
-        common = shared_tokens([blobs["shingles"][n] for n in left])
-        size = np.array(table["n_shingles"])[left].astype(np.int64)
+        common = shared_tokens([shared[n] for n in left])
+        size = sizes[left]
         linked = pairs[np.ix_(left, left)] & (100 * common >= percent * (size[:, None] + size - common))
         parent = _parents(linked)
         copies = np.array(table["copies"])[left]
