@@ -102,7 +102,7 @@ def fit(documents: list[bytes], labels: np.ndarray, passage_bytes: int = 512, wi
     shape = {"encode": (_KINDS ** 2, width), "encode0": (width,), "look": (width, width), "gate": (width, width),
              "attend": (width,), "score": (width,), "score0": ()}
     model = AttentionModel({k: np.asarray(draw.normal(0, 0.2, s), np.float32) for k, s in shape.items()}, passage_bytes)
-    described = [passages([x], passage_bytes)[0] for x in documents]
+    described = [passages([x], passage_bytes)[0].astype(np.float16) for x in documents]  # the sample stays in memory
     mean = {k: np.zeros(s, np.float32) for k, s in shape.items()}
     square = {k: np.zeros(s, np.float32) for k, s in shape.items()}
     n = 0
@@ -111,7 +111,8 @@ def fit(documents: list[bytes], labels: np.ndarray, passage_bytes: int = 512, wi
         for rows in (order[at:at + batch] for at in range(0, len(order), batch)):
             sizes = np.array([len(described[r]) for r in rows])
             n += 1
-            for k, g in model.step(np.concatenate([described[r] for r in rows]), np.cumsum(sizes) - sizes, labels[rows]).items():
+            for k, g in model.step(np.concatenate([described[r] for r in rows]).astype(np.float32),
+                                   np.cumsum(sizes) - sizes, labels[rows]).items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 model.weights[k] = model.weights[k] - rate * (mean[k] / (1 - 0.9 ** n)) / (

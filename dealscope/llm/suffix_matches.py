@@ -49,14 +49,18 @@ class BenchmarkBlock:
         # Equal windows of several items are looked up once.
         first: dict[bytes, int] = {}
         self.owners: list[set[str]] = []
-        kept = []
+        kept, copies = [], []
         for start, length, owner in zip(starts, lengths, owners):
             n = first.setdefault(self.words[start:start + length].tobytes(), len(first))
             if n == len(self.owners):
                 self.owners.append(set())
                 kept.append((start, length))
+                copies.append([])
             self.owners[n].add(owner)
+            copies[n].append(start)
         self.starts, self.lengths = (np.array(x, np.int64) for x in (zip(*kept) if kept else ((), ())))
+        self.copies = np.array([s for own in copies for s in own], np.int64)
+        self.n_copies = np.array([len(own) for own in copies], np.int64)
 
 
 class SuffixArray:
@@ -112,19 +116,20 @@ def _match(documents: list[list[bytes]], block: BenchmarkBlock, window: int) ->
         words[begin:begin + len(own)] = [get(w, 0) for w in own]
     array = SuffixArray(words, window, int(block.lengths.min(initial=window)))
     low, high = array.ranges(block.words, block.starts, block.lengths)
-    count = high - low
-    which = np.repeat(np.arange(len(count)), count)
-    places = array.suffixes[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
-    size = block.lengths[which]
+    which, rows = _spread(low, high - low)
+    places = array.suffixes[rows]
     change = np.zeros(len(words) + 1, np.int64)
     np.add.at(change, places, 1)
-    np.add.at(change, places + size, -1)
+    np.add.at(change, places + block.lengths[which], -1)
     hit = np.cumsum(change[:-1]) > 0
-    reach = size.copy()  # every place is followed to the end of its match
+    # Every place is followed to the end of its match, with each item that holds the window.
+    pair, rows = _spread((np.cumsum(block.n_copies) - block.n_copies)[which], block.n_copies[which])
+    which, places, starts = which[pair], places[pair], block.copies[rows]
+    reach = block.lengths[which]
     going = np.arange(len(places))
     while len(going):
         left = array.words[np.minimum(places[going] + reach[going], len(array.words) - 1)]
-        right = block.words[np.minimum(block.starts[which[going]] + reach[going], len(block.words) - 1)]
+        right = block.words[np.minimum(starts[going] + reach[going], len(block.words) - 1)]
         going = going[(left == right) & (left > 0)]
         reach[going] += 1
     out: list[tuple] = [(None, (), 0, None)] * len(documents)
@@ -137,6 +142,12 @@ def _match(documents: list[list[bytes]], block: BenchmarkBlock, window: int) ->
     return out
 
 
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the runs start, start + 1, ... of the given sizes, each with its run's number."""
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return which, np.arange(len(which)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def _blocks(benchmark: DataFrame, window: int, most_bytes: int) -> Iterator[BenchmarkBlock]:
     """The benchmark in blocks of bounded size, so that any number of items can be sent out."""
     items, size = [], 0
