@@ -35,7 +35,7 @@ class Tokenizer(dict):
     each piece are remembered, up to a fixed number of pieces.
     """
 
-    def __init__(self, rank_file: str, most: int = 1_000_000):
+    def __init__(self, rank_file: str, most: int = 500_000):
         import tiktoken
 
         super().__init__()
