@@ -6,7 +6,8 @@ finds the hot keys first (keys holding at least 1/max_hot of the fact rows,
 hence at most `max_hot` of them, so their set is broadcast with a proven size
 bound), spreads each hot key's fact rows over `salts` sub-keys by a hash of a
 row-unique column, and replicates only the matching dimension rows once per
-sub-key.  Cold keys join exactly as before (sub-key 0).  Equal results to a
+sub-key.  Rows with a null key, which match nothing but stay in a left join, are
+spread the same way.  Cold keys join exactly as before (sub-key 0).  Equal results to a
 plain join, for inner, left outer, left semi and left anti joins.
 """
 
@@ -44,7 +45,7 @@ def skew_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", sal
     hot = F.broadcast(hot if hot is not None else hot_keys(fact, key, max_hot))
     salt_col = F.col(salt_by) if isinstance(salt_by, str) else salt_by
     f = fact.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_col), F.lit(salts))).otherwise(F.lit(0)))
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(salt_col), F.lit(salts))).otherwise(F.lit(0)))
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     d = dim.join(hot, key, "left").withColumn("_salt", F.explode(copies.cast("array<bigint>")))
     f = f.withColumn("_salt", F.col("_salt").cast("long")).drop("_hot")

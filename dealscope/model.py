@@ -88,6 +88,12 @@ TARGETS = T.StructType([
     T.StructField("target", T.DecimalType(14, 2)),
 ])
 
+REP_QUOTAS = T.StructType([
+    T.StructField("rep_id", T.LongType()),
+    T.StructField("month", T.DateType()),
+    T.StructField("quota", T.DecimalType(12, 2)),
+])
+
 MONTHLY_KPIS = T.StructType([
     T.StructField("kpi_id", T.LongType()),
     T.StructField("month_year", T.DateType()),
@@ -121,6 +127,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "deal_updates": DEAL_UPDATES,
     "flat_deals": FLAT_DEALS,
     "targets": TARGETS,
+    "rep_quotas": REP_QUOTAS,
 }
 
 BASE_TABLES = ("accounts", "programs", "sales_reps", "deals")

@@ -18,7 +18,6 @@ from dealscope.functions.measures import (
     SUM_MONEY, cents, is_lost, is_won, money_mean, money_pct, pct, ratio_double, round_div,
     stage_key, win_rate,
 )
-from dealscope.functions.joins import skew_join
 from dealscope.functions.periods import (
     Period, in_period, month_spine, month_start, period_bounds, period_label, prior_period,
     spine_between,
@@ -45,10 +44,10 @@ def segment_deals(m: SalesModel, program: str | None = None, industry: str | Non
     d = m.deals
     if program is not None:
         ids = m.programs.where(F.col("program_name") == F.lit(program)).select("program_id").distinct()
-        d = skew_join(d, ids, "program_id", "left_semi")
+        d = d.join(ids, "program_id", "left_semi")
     if industry is not None:
         ids = m.accounts.where(F.col("industry") == F.lit(industry)).select("client_id").distinct()
-        d = skew_join(d, ids, "client_id", "left_semi")
+        d = d.join(ids, "client_id", "left_semi")
     return d.select(*m.deals.columns)
 
 
@@ -78,10 +77,13 @@ def _change_pct(cur, pri):
 
 
 def _mean_change_pct(s1, v1, s0, v0):
-    """Exact percent change of the mean s1/v1 against s0/v0 (sums in cents)."""
-    num = (s1 * v0 - s0 * v1) * 100
-    den = s0 * v1
-    return F.when((v1 > 0) & (v0 > 0) & (s0 != 0), round_div(num, den, 1))
+    """Percent change of the mean s1/v1 against s0/v0 (sums in cents), to one decimal.
+
+    The means are compared with ten decimals, so the numbers don't grow with the counts.
+    """
+    mean = lambda s, v: (s.cast("decimal(27,0)") / v.cast("decimal(18,0)")).cast("decimal(27,10)")
+    change = F.round((mean(s1, v1) - mean(s0, v0)).cast("double") / F.abs(mean(s0, v0)).cast("double") * F.signum(s0) * 100, 6)
+    return F.when((v1 > 0) & (v0 > 0) & (s0 != 0), F.round(change.cast("decimal(28,6)"), 1))
 
 
 def _compare(cards: DataFrame, metrics: tuple[str, ...]) -> DataFrame:

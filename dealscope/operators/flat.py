@@ -22,10 +22,9 @@ def flatten_deals(m: SalesModel) -> DataFrame:
     d = m.deals.where(F.col("client_id").isNotNull() & F.col("program_id").isNotNull()
                       & F.col("rep_id").isNotNull())
     j = d.join(m.programs.select("program_id", F.col("program_name").alias("program")), "program_id")
-    j = skew_join(j, m.reps.select("rep_id", F.col("full_name").alias("rep")), "rep_id",
-                  hot=hot_keys(m.deals, "rep_id"))
-    j = skew_join(j, m.accounts.select("client_id", "client_name", "industry", "region", "state"), "client_id",
-                  hot=hot_keys(m.deals, "client_id"))
+    # Plain joins read the deals once; adaptive execution splits the partitions of very large clients and reps.
+    j = j.join(m.reps.select("rep_id", F.col("full_name").alias("rep")), "rep_id")
+    j = j.join(m.accounts.select("client_id", "client_name", "industry", "region", "state"), "client_id")
     return j.select(*FLAT_COLUMNS)
 
 
@@ -72,7 +71,8 @@ def import_flat_rows(flat: DataFrame, accounts: DataFrame, programs: DataFrame,
     """Valid export rows as typed deals, one per deal_id, plus provenance columns.
 
     `accounts` must already include the accounts `append_new_accounts` adds.
-    Per deal id the row from the latest file (then line) wins.  Output: the
+    Per deal id the row from the latest file (then line) wins.  An amount too
+    large for the deals table becomes null.  Output: the
     deals columns followed by source_file and line_no.
     """
     flagged = flag_flat_rows(flat, programs)
@@ -99,7 +99,7 @@ def import_flat_rows(flat: DataFrame, accounts: DataFrame, programs: DataFrame,
     stage = trim_ws("stage")
     return j.select(
         "deal_id", "client_id", "program_id", "rep_id",
-        clean_amount("deal_value").cast("decimal(12,2)").alias("deal_value"),
+        clean_amount("deal_value").try_cast("decimal(12,2)").alias("deal_value"),
         F.when(stage != "", canonical_stage("stage")).alias("stage"),
         parse_flex_date("close_date").alias("close_date"),
         F.lit(None).cast("date").alias("created_at"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.measures import (
-    SUM_MONEY, canonical_stage, is_lost, is_won, money_pct, pipeline_position, ratio_double,
+    SUM_MONEY, canonical_stage, is_lost, is_won, money_pct, pct, pipeline_position, ratio_double,
     win_rate,
 )
 from dealscope.functions.periods import in_range, month_start, year_bounds
@@ -330,3 +330,47 @@ def win_rate_by_program(m: SalesModel) -> DataFrame:
     return (g.select("program_name", "won", "lost", "total",
                      win_rate(F.col("won"), F.col("lost")).alias("win_rate_pct"), "won_revenue")
             .orderBy(F.col("win_rate_pct").desc_nulls_last(), F.col("program_name").asc_nulls_first()))
+
+
+def rep_quota_attainment(deals: DataFrame, reps: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Won revenue per rep and calendar quarter against the sum of the rep's monthly quotas.
+
+    One row per rep and quarter with at least one quota row; quotas of people who are no reps are left out.
+    A month counts once, null quotas are ignored, and attainment is null without a quota above or below 0.
+    """
+    quarter = [F.year("month").alias("yr"), F.quarter("month").alias("qtr")]
+    monthly = quotas.where("month is not null").groupBy("rep_id", "month").agg(F.max("quota").alias("quota"))
+    due = monthly.groupBy("rep_id", *quarter).agg(F.sum("quota").cast(SUM_MONEY).alias("quota"),
+                                                  F.count("quota").alias("quota_months"))
+    won = (won_deals(deals).where("close_date is not null")
+           .groupBy("rep_id", F.year("close_date").alias("yr"), F.quarter("close_date").alias("qtr"))
+           .agg(F.sum("deal_value").alias("won")))
+    revenue = F.coalesce("won", F.lit(0)).cast(SUM_MONEY)
+    return (due.join(won, ["rep_id", "yr", "qtr"], "left")
+            .join(reps.select("rep_id", F.col("full_name").alias("rep")), "rep_id")
+            .select("rep_id", "rep", "yr", "qtr", "quota", "quota_months", revenue.alias("revenue"),
+                    money_pct(revenue, F.col("quota")).alias("attainment_pct")))
+
+
+def program_cross_sell(m: SalesModel) -> DataFrame:
+    """For every two program names, how many clients have won deals of both.
+
+    `share_pct` is the share of the first program's clients who hold the other too; `lift` compares the
+    clients of both with what chance would give.  A client is reduced to its set of names before pairs
+    are made, so pairs are bounded by the number of programs, not of deals.
+    """
+    names = m.programs.select("program_id", F.col("program_name").alias("name"))
+    held = (won_deals(m.deals).where("client_id is not null").select("client_id", "program_id").distinct()
+            .join(names, "program_id").groupBy("client_id").agg(F.collect_set("name").alias("names")))
+    pairs = (held.select("names", F.explode("names").alias("program_name"))
+             .select("program_name", F.explode("names").alias("other_program"))
+             .groupBy("program_name", "other_program").agg(F.count("*").alias("both_clients")))
+    single = pairs.where("program_name = other_program")  # one row per program name
+    return (pairs.where("program_name != other_program")
+            .join(single.select("program_name", F.col("both_clients").alias("clients")), "program_name")
+            .join(single.select("other_program", F.col("both_clients").alias("_others")), "other_program")
+            .crossJoin(F.broadcast(held.agg(F.count("*").alias("_all"))))
+            .select("program_name", "other_program", "clients", "both_clients",
+                    pct(F.col("both_clients"), F.col("clients")).alias("share_pct"),
+                    (F.col("both_clients").cast("double") * F.col("_all") / (F.col("clients").cast("double") * F.col("_others")))
+                    .alias("lift")))

@@ -173,21 +173,18 @@ def account_churn_risk(m: SalesModel) -> DataFrame:
 
 
 def monthly_revenue_forecast(m: SalesModel, as_of: dt.date = dt.date(2025, 10, 31),
-                             history_months: int = 24, horizon: int = 3) -> DataFrame:
+                             history_months: int | None = None, horizon: int = 3) -> DataFrame:
     """Linear-trend forecast of monthly won revenue per program name and per account region.
 
-    For each segment the trailing `history_months` months up to as_of's month
-    (gaps as zero) are fitted by least squares, in closed form from grouped
-    sums; the next `horizon` months are projected and floored at zero.
+    Every segment that ever had a win gets a forecast.  Its months from the first win of any segment up
+    to as_of's month (gaps as zero), or the last `history_months` of them if given, are fitted by least
+    squares, in closed form from grouped sums; the next `horizon` months are projected and floored at zero.
     Output: segment_type, segment, month, forecast_revenue, fitted_months.
     """
     last = dt.date(as_of.year, as_of.month, 1)
-    idx = last.year * 12 + last.month - 1 - (history_months - 1)
-    first = dt.date(idx // 12, idx % 12 + 1, 1)
-    won = m.deals.where(is_won() & (F.col("close_date") >= F.lit(first))
-                        & (F.col("close_date") < F.add_months(F.lit(last), 1)))
-    t = (F.year(month_start("close_date")) * 12 + F.month("close_date")
-         - (first.year * 12 + first.month)).alias("t")
+    won = m.deals.where(is_won() & (F.col("close_date") < F.add_months(F.lit(last), 1)))
+    # Months are counted back from as_of's month, which is 0.
+    t = (F.year("close_date") * 12 + F.month("close_date") - (last.year * 12 + last.month)).alias("t")
     by_prog = (won.where(F.col("program_id").isNotNull())
                .groupBy("program_id", t).agg(F.sum("deal_value").alias("rev"))
                .join(m.programs.select("program_id", F.col("program_name").alias("segment")), "program_id")
@@ -199,21 +196,20 @@ def monthly_revenue_forecast(m: SalesModel, as_of: dt.date = dt.date(2025, 10, 3
                  .groupBy("segment", "t").agg(F.sum("rev").alias("rev"))
                  .withColumn("segment_type", F.lit("region")))
     series = by_prog.unionByName(by_region).withColumn("y", F.col("rev").cast("double"))
-    n = float(history_months)
+    n = F.lit(history_months) if history_months else F.col("all_months")
+    y = F.when(F.col("t") > -n, F.col("y")).otherwise(0.0)
+    months = won.agg(F.coalesce(1 - F.min(t), F.lit(1)).alias("all_months"))  # one row
+    mean_t, var_t = (1 - n) / 2, n * (n * n - 1) / 12
     # Gap months contribute y = 0, so sums over observed months are complete.
-    mean_t = (n - 1) / 2.0
-    var_t = sum((i - mean_t) ** 2 for i in range(history_months))
-    fit = series.groupBy("segment_type", "segment").agg(
-        F.sum("y").alias("sy"), F.sum(F.col("y") * (F.col("t") - mean_t)).alias("sty"))
-    fit = fit.select("segment_type", "segment",
-                     (F.col("sy") / n).alias("mean_y"),
-                     (F.col("sty") / var_t if var_t else F.lit(0.0)).alias("slope"))
+    fit = series.crossJoin(F.broadcast(months)).groupBy("segment_type", "segment", n.alias("n")).agg(
+        F.sum(y).alias("sy"), F.sum(y * (F.col("t") - mean_t)).alias("sty"), F.first(var_t).alias("var_t"))
+    fit = fit.select("segment_type", "segment", "n", (F.col("sy") / F.col("n")).alias("mean_y"),
+                     F.when(F.col("var_t") > 0, F.col("sty") / F.col("var_t")).otherwise(0.0).alias("slope"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
-    out = fit.select("segment_type", "segment", "mean_y", "slope", steps)
-    value = F.greatest(F.col("mean_y") + F.col("slope") * (F.lit(history_months - 1) + F.col("k") - mean_t),
-                       F.lit(0.0))
+    out = fit.select("segment_type", "segment", "n", "mean_y", "slope", steps)
+    value = F.greatest(F.col("mean_y") + F.col("slope") * (F.col("k") - (1 - F.col("n")) / 2), F.lit(0.0))
     return out.select("segment_type", "segment",
                       F.add_months(F.lit(last), F.col("k")).alias("month"),
                       F.round(value, 2).cast(SUM_MONEY).alias("forecast_revenue"),
-                      F.lit(history_months).alias("fitted_months"))
+                      F.col("n").cast("int").alias("fitted_months"))
 

@@ -8,12 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.measures import SUM_MONEY, is_won, money_mean, win_rate
-from dealscope.functions.joins import skew_join
-from dealscope.sources.store import checkpoint_root
 from dealscope.functions.periods import in_range, month_start, year_bounds
 from dealscope.model import SalesModel
 from dealscope.operators.kpis import (
@@ -60,30 +58,21 @@ def recent_order():
     return (F.col("close_date").desc_nulls_last(), F.col("deal_id").desc())
 
 
-def joined_recent(m: SalesModel, n: int, oversample: int = 4) -> DataFrame:
+def joined_recent(m: SalesModel, n: int) -> DataFrame:
     """The n latest deals (close date descending, nulls last, deal id descending)
     that have a matching account and program.
 
-    Exact without joining every deal to accounts: the n x oversample latest
-    deals are taken with a bounded per-partition heap and only they are joined.
-    Any other deal sorts after all of them, so if at least n of them survive the
-    join, their first n are the answer.  Otherwise (many orphan keys among the
-    latest deals) a fallback branch joins all deals; it is gated by a one-row
-    broadcast flag, so in the usual case its rows are dropped right after the
-    scan and nothing is shuffled.
+    No client can have more than n deals in the answer, so only its n latest are
+    joined with the accounts.  Spark applies that limit before the shuffle too,
+    which keeps very large clients from filling a task.
     """
     d = (m.deals.where(F.col("client_id").isNotNull() & F.col("program_id").isNotNull())
          .select("deal_id", "client_id", "program_id", "rep_id", "deal_value", "close_date", "stage"))
     d = d.join(m.programs.select("program_id", F.col("program_name").alias("program")), "program_id")
-    accounts = m.accounts.select("client_id", "client_name", "region")
-    checkpoint_root(m.deals.sparkSession)
-    candidates = (d.orderBy(*recent_order()).limit(n * max(1, oversample))
-                  .join(accounts, "client_id").checkpoint())
-    flag = candidates.agg((F.count(F.lit(1)) < n).alias("_fallback"))
-    kept = candidates.crossJoin(F.broadcast(flag)).where(~F.col("_fallback")).drop("_fallback")
-    rest = d.crossJoin(F.broadcast(flag)).where(F.col("_fallback")).drop("_fallback")
-    j = kept.unionByName(skew_join(rest, accounts, "client_id"))
-    return j.orderBy(*recent_order()).limit(n)
+    latest = Window.partitionBy("client_id").orderBy(*recent_order())
+    d = d.withColumn("_nth", F.row_number().over(latest)).where(F.col("_nth") <= n).drop("_nth")
+    return (d.join(m.accounts.select("client_id", "client_name", "region"), "client_id")
+            .orderBy(*recent_order()).limit(n))
 
 
 def recent_deals(m: SalesModel, n: int = 20) -> DataFrame:

@@ -289,3 +289,13 @@ def industry_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_rate_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won, lost and total deals, win rate and won revenue per program name."""
     return kpis.win_rate_by_program(load_model(spark, data_dir))
+
+
+def rep_quota_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won revenue per rep and quarter against the rep's quota."""
+    return kpis.rep_quota_attainment(*(read_table(spark, data_dir, t) for t in ("deals", "sales_reps", "rep_quotas")))
+
+
+def program_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which programs clients hold together."""
+    return kpis.program_cross_sell(load_model(spark, data_dir))

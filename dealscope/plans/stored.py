@@ -215,7 +215,10 @@ def import_flat_exports(spark: SparkSession, exports: DataFrame, data_dir: str,
         reps = read_table(spark, data_dir, "sales_reps")
         rejected = quality.quarantine_flat_deals(rows, programs)
         earlier = store.read("import_quarantine")
-        store.write(rejected if earlier is None else earlier.unionByName(rejected), "import_quarantine")
+        if earlier is not None:  # a run that stopped half-way may have left rows of these files
+            earlier = earlier.join(rows.select("source_file").distinct(), "source_file", "left_anti")
+            rejected = earlier.unionByName(rejected)
+        store.write(rejected, "import_quarantine")
         accounts = flat.append_new_accounts(_accounts(store, spark, data_dir), rows)
         store.write(accounts, "accounts")
         accounts = store.read("accounts", ACCOUNTS)
@@ -260,15 +263,14 @@ def merge_deal_updates(spark: SparkSession, data_dir: str,
     return store.read("deals", DEALS)
 
 
-KPI_VIEW_SQL = """
-CREATE OR REPLACE TEMP VIEW vw_kpi_summary AS
+KPI_SUMMARY_SQL = """
 SELECT YEAR(close_date)                      AS yr,
        QUARTER(close_date)                   AS qtr,
        COUNT(*)                              AS deals_won,
        CAST(SUM(deal_value) AS DECIMAL(22,2)) AS total_revenue,
        CAST(AVG(deal_value) AS DOUBLE)       AS avg_deal_size,
        COUNT(DISTINCT client_id)             AS unique_clients
-FROM deals
+FROM {deals}
 WHERE lower(regexp_replace(stage, '^\\\\s+|\\\\s+$', '')) = 'closed won'
 GROUP BY YEAR(close_date), QUARTER(close_date)
 """
@@ -285,25 +287,30 @@ def publish_views(m: SalesModel) -> list[str]:
     m.programs.createOrReplaceTempView("programs")
     m.reps.createOrReplaceTempView("sales_reps")
     m.deals.createOrReplaceTempView("deals")
-    spark.sql(KPI_VIEW_SQL)
+    spark.sql("CREATE OR REPLACE TEMP VIEW vw_kpi_summary AS" + KPI_SUMMARY_SQL.format(deals="deals"))
     return ["accounts", "programs", "sales_reps", "deals", "vw_kpi_summary"]
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """Register the base tables of `data_dir` and the quarterly KPI view for SQL users.
 
-    Each table is a SQL view over its Parquet path with the declared column
-    types, so every query of it (and of `vw_kpi_summary`) lists the files
-    again and sees data added since publishing.
+    Each table is a view over its Parquet path with the declared column types,
+    kept in the session's current database, so reporting tools in other sessions
+    on the same catalog can query it.  Every query of it (and of `vw_kpi_summary`)
+    lists the files again and sees data added since publishing.  Temporary views
+    of the same names are dropped, as they would hide these.
     """
     from dealscope.model import BASE_TABLES, SCHEMAS, table_path
 
+    database = f"`{spark.catalog.currentDatabase()}`"
+    for name in (*BASE_TABLES, "vw_kpi_summary"):
+        spark.catalog.dropTempView(name)
     for name in BASE_TABLES:
         cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
                          for f in SCHEMAS[name].fields)
         path = table_path(data_dir, name).replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT {cols} FROM parquet.`{path}`")
-    spark.sql(KPI_VIEW_SQL)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT {cols} FROM parquet.`{path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.vw_kpi_summary AS" + KPI_SUMMARY_SQL.format(deals=f"{database}.deals"))
     return list(BASE_TABLES) + ["vw_kpi_summary"]
 
 

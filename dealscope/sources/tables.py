@@ -8,6 +8,8 @@ column fails the job before any data is processed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,17 +34,20 @@ def _compatible(declared: T.DataType, stored: T.DataType) -> bool:
 
 
 def check_columns(spark: SparkSession, data_dir: str, name: str) -> None:
-    """Raise SchemaMismatch unless every declared column exists with a readable type."""
-    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, name)).schema.fields}
-    problems = []
-    for f in SCHEMAS[name].fields:
-        if f.name not in stored:
-            problems.append(f"{name}.{f.name} is missing")
-        elif not _compatible(f.dataType, stored[f.name]):
-            problems.append(f"{name}.{f.name} is {stored[f.name].simpleString()}, "
-                            f"declared {f.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
+    """Raise SchemaMismatch unless every file of the table has each declared column with a readable type.
+
+    Only the files' footers are read, several at a time.
+    """
+    def problems(file: str) -> list[str]:
+        stored = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+        return [f"{name}.{f.name} is missing in {file}" if f.name not in stored else
+                f"{name}.{f.name} is {stored[f.name].simpleString()}, declared {f.dataType.simpleString()} in {file}"
+                for f in SCHEMAS[name].fields if f.name not in stored or not _compatible(f.dataType, stored[f.name])]
+
+    with ThreadPoolExecutor(8) as pool:
+        found = [p for own in pool.map(problems, read_table(spark, data_dir, name).inputFiles()) for p in own]
+    if found:
+        raise SchemaMismatch("; ".join(found[:20]))
 
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,14 +95,14 @@ def append_rows(existing: DataFrame, new: DataFrame, key: str, order_by: list[st
     """Insert rows with serial keys and column defaults, as an auto-increment table would.
 
     New keys continue after the largest existing key, consecutively in
-    `order_by` order.  Columns that `new` does not have take their default
+    `order_by` order; rows that tie get different keys.  Columns that `new` does not have take their default
     (or null); a column `new` does have keeps its values, nulls included.
     """
-    from dealscope.functions.ranking import rank_keys
+    from dealscope.functions.ranking import row_positions
 
     defaults = defaults or {}
-    ordered = new.withColumn("_order", F.struct(*order_by))
-    ranked = rank_keys(ordered, "_order", out="_pos")
+    ranked = row_positions(new.withColumn("_tie", F.monotonically_increasing_id()),
+                           [*map(F.col, order_by), F.col("_tie")], "_pos")
     top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_max"))
     cols = []
     for f in existing.schema.fields:

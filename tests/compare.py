@@ -9,7 +9,7 @@ import re
 
 import duckdb
 
-TABLES = ("accounts", "programs", "sales_reps", "deals", "deal_updates", "flat_deals", "targets")
+TABLES = ("accounts", "programs", "sales_reps", "deals", "deal_updates", "flat_deals", "targets", "rep_quotas")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -121,11 +121,14 @@ def test_revenue_drilldown_levels_add_up(m):
         assert sum(r[4] for r in got if r[0] == level) == total[4]
 
 
-def test_recent_deals_fallback_and_candidate_paths_agree(m):
+def test_recent_deals_skip_orphans_among_the_latest(m):
+    from pyspark.sql import functions as F
+
     from dealscope.operators.report import joined_recent
     full = [11, 10, 13, 5, 4, 8, 3, 2, 1, 12, 9, 7]
-    # Too few candidates survive: the full join decides.
-    assert [r.deal_id for r in joined_recent(m, 20, oversample=1).collect()] == full
-    # Enough survivors among the candidates.
-    assert [r.deal_id for r in joined_recent(m, 3, oversample=1).collect()] == full[:3]
-    assert [r.deal_id for r in joined_recent(m, 5, oversample=2).collect()] == full[:5]
+    late = m.deals.where("deal_id = 11").withColumn("close_date", F.lit("2030-01-01").cast("date"))
+    orphans = late.withColumn("client_id", F.lit(-1).cast("long")).withColumn(
+        "deal_id", F.explode(F.sequence(F.lit(1000).cast("long"), F.lit(1200).cast("long"))))
+    with_orphans = m.with_deals(m.deals.unionByName(orphans))
+    for n in (3, 5, 20):
+        assert [r.deal_id for r in joined_recent(with_orphans, n).collect()] == full[:n]

@@ -245,7 +245,7 @@ def test_published_view_reads_data_added_later(spark, sf0001):
     deals = read_table(spark, sf0001, "deals")
     deals.write.parquet(f"{folder}/deals.parquet")
     stored.publish_tables(spark, folder)
-    before = spark.sql("SELECT sum(deals_won) FROM vw_kpi_summary").first()[0]
+    before = spark.newSession().sql("SELECT sum(deals_won) FROM vw_kpi_summary").first()[0]
     extra = deals.where("lower(trim(stage)) = 'closed won'").limit(5).withColumn("deal_id", F.col("deal_id") + 10**12)
     extra.write.mode("append").parquet(f"{folder}/deals.parquet")
     after = spark.sql("SELECT sum(deals_won) FROM vw_kpi_summary").first()[0]
