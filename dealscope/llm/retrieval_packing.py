@@ -28,6 +28,15 @@ _ODD_SPACE = re.compile(r"\s ")
 _ID = np.dtype("<u4")
 
 
+@cache
+def _encoding(rank_file: str):
+    import tiktoken
+
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class Tokenizer(dict):
     """Token ids of whole texts, as little-endian 32-bit integers.
 
@@ -35,14 +44,10 @@ class Tokenizer(dict):
     each piece are remembered, up to a fixed number of pieces.
     """
 
-    def __init__(self, rank_file: str, most: int = 500_000):
-        import tiktoken
-
+    def __init__(self, rank_file: str, most: int = 200_000):
         super().__init__()
         self.most = most
-        with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoder = _encoding(rank_file)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.most:
@@ -60,11 +65,6 @@ class Tokenizer(dict):
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
-@cache
-def _tokenizer(rank_file: str) -> Tokenizer:
-    return Tokenizer(rank_file)
-
-
 class Neighbours:
     """BM25 index of a shard: for every token the documents that hold it, with their weights.
 
@@ -149,7 +149,7 @@ def packed_sequences(docs: DataFrame, rank_file: str, window: int = 2048, end_id
     end = np.array([end_id], _ID).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(rank_file).encode
+        encode = Tokenizer(rank_file).encode
         sequence = TaskContext.get().partitionId() << 40  # no two tasks share a number
         for shard in (batch.slice(at, shard_documents) for batch in batches
                       for at in range(0, batch.num_rows, shard_documents)):

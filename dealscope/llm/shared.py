@@ -17,7 +17,7 @@ _HALF = np.uint64(29)
 class WordHashes(dict):
     """64-bit hash of each word, remembered for repeated words up to a fixed number of them."""
 
-    def __init__(self, most: int = 1_000_000):
+    def __init__(self, most: int = 200_000):
         super().__init__()
         self.most = most
 
