@@ -27,7 +27,7 @@ _KIND = np.full(256, len(_MARKS) + 4, np.int32)
 _KIND[[ord(c) for c in _MARKS]] = range(len(_MARKS))
 _KIND[48:58], _KIND[97:123], _KIND[65:91], _KIND[128:] = (len(_MARKS) + n for n in range(4))
 _KINDS = len(_MARKS) + 5
-_SLICE = 2_000_000  # bytes of text whose passages are described at once
+_SLICE = 500_000  # bytes of text whose passages are described at once
 
 
 def passages(documents: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.llm.shared import texts
+
 #: Upper case becomes lower case; every ASCII byte that is neither letter nor digit becomes a space.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
                  for c in range(256))
@@ -163,7 +165,7 @@ def _blocks(benchmark: DataFrame, window: int, most_bytes: int) -> Iterator[Benc
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 8_000_000,
-                      shard_words: int = 1_000_000) -> DataFrame:
+                      shard_bytes: int = 4_000_000) -> DataFrame:
     """Every document as struct `row`, with what it shares with the benchmark.
 
     Columns: row, n_words, n_hit (words inside an occurrence of a window), item_ids (sorted strings of
@@ -173,11 +175,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, b
     benchmark takes one pass over the documents, without a shuffle.
     """
     def search(block: BenchmarkBlock):
-        def run(texts: pa.Array, before: pa.Array) -> pa.Array:
-            documents = [words_of(x) for x in texts.cast(pa.binary()).to_pylist()]
-            held = [x for shard in _shards(documents, shard_words) for x in _match(shard, block, window)]
-            return pa.array([{"n_words": len(own), **_merged(new, old)}
-                             for own, new, old in zip(documents, held, before.to_pylist())], before.type)
+        def run(column: pa.Array, before: pa.Array) -> pa.Array:
+            found = []
+            for shard in _shards(texts(column), shard_bytes):
+                documents = [words_of(x) for x in shard]
+                found += zip(map(len, documents), _match(documents, block, window))
+            return pa.array([{"n_words": n, **_merged(new, old)} for (n, new), old in zip(found, before.to_pylist())],
+                            before.type)
         return F.arrow_udf(run, _FOUND).asNondeterministic()
 
     text, found = docs["text"].cast("string"), F.lit(None).cast(f"struct<{_FOUND.replace(' ', ':').replace(',:', ',')}>")
@@ -189,8 +193,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, b
         "row", *(f"found.{x}" for x in ("n_words", "n_hit", "item_ids", "longest", "longest_at")))
 
 
-def _shards(documents: list[list[bytes]], most: int) -> Iterator[list[list[bytes]]]:
-    """Runs of whole documents with about `most` words."""
+def _shards(documents: list[bytes], most: int) -> Iterator[list[bytes]]:
+    """Runs of whole documents with about `most` bytes."""
     begin = size = 0
     for end, own in enumerate(documents, 1):
         size += len(own)
