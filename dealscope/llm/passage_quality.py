@@ -11,7 +11,6 @@ documents are read, without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -1,7 +1,5 @@
 """Plain single-machine versions of the operators' contracts, for comparison in tests."""
-import hashlib
 import re
-import zlib
 
 
 def jaccard(docs, percent=75, width=5):

@@ -1,6 +1,5 @@
 """Text operators against plain single-machine versions, on made-up documents with odd rows."""
 
-import hashlib
 import os
 import random
 
