@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.measures import SUM_MONEY, is_lost, is_won, trim_ws
 from dealscope.functions.joins import hot_keys, skew_join
-from dealscope.functions.periods import month_start
 from dealscope.functions.ranking import rank_keys
 from dealscope.model import SalesModel
 from dealscope.sources.store import checkpoint_root

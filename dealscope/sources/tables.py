@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealscope.model import BASE_TABLES, MONTHLY_KPIS, SCHEMAS, read_table, table_path
+from dealscope.model import BASE_TABLES, MONTHLY_KPIS, SCHEMAS, read_table
 
 
 class SchemaMismatch(ValueError):
