@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.functions.joins import skew_join
 from dealscope.llm.components import connected_components
 from dealscope.llm.corpus_counts import ask, classes, dealt, in_order
 from dealscope.llm.shared import WordHashes, partitions, rolling, stored
@@ -103,7 +104,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, block_do
                      (F.col("others") + F.coalesce("links", F.lit(0))).cast("long").alias("n_links")))
     alone = profiles.where("content is null or doc_id is null").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
-    return met.join(found, "content").select(*alone.columns).union(alone)
+    # At most 1024 sets belong to a thousandth of the rows each; their copies are spread over several tasks.
+    rows = kinds.agg(F.sum("copies").alias("rows"))
+    hot = kinds.crossJoin(F.broadcast(rows)).where("1024 * copies >= rows").select("content", F.lit(True).alias("_hot"))
+    ids = met.select("doc_id", "n_shingles", "content")
+    return skew_join(ids, found, "content", salt_by="doc_id", hot=hot).select(*alone.columns).union(alone)
 
 
 def prefixes(shared: np.ndarray, frequency: np.ndarray, size: int, percent: int) -> list[np.ndarray]:
