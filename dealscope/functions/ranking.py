@@ -37,6 +37,11 @@ def _bucketed(ranged: DataFrame) -> DataFrame:
     return ranged.withColumn("_b", F.spark_partition_id()).checkpoint()
 
 
+def in_buckets(df: DataFrame, order: list[Column], buckets: int | None = None) -> DataFrame:
+    """The rows in ordered ranges, numbered by column `_b`; a key with very many rows spans several."""
+    return _bucketed(df.repartitionByRange(_buckets(df, buckets), *order))
+
+
 def rank_keys(df: DataFrame, key: str, descending: bool = False, out: str = "rank",
               buckets: int | None = None) -> DataFrame:
     """Attach `rank()` semantics to every row: 1 + rows whose key sorts strictly first.
@@ -80,7 +85,7 @@ def row_positions(df: DataFrame, order: list[Column], out: str = "pos", buckets:
     numbers global.  A key with very many rows spans several buckets, so no
     task holds more than its bucket's share.
     """
-    ranged = _bucketed(df.repartitionByRange(_buckets(df, buckets), *order))
+    ranged = in_buckets(df, order, buckets)
     sizes = ranged.groupBy("_b").agg(F.count(F.lit(1)).alias("_bn"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
@@ -96,13 +101,16 @@ def with_predecessor(df: DataFrame, key: str, order: list[str], cols: list[str],
     """Each row with the given columns of the previous row of the same key (null on a key's first row).
 
     Equivalent to `lag(...).over(Window.partitionBy(key).orderBy(*order))`, but
-    built from global positions and an equi-join on them, so a key holding a
-    large share of the rows is spread over many tasks.  `order` must make rows
-    of a key unique.
+    taken inside ordered buckets, so a key holding a large share of the rows is
+    spread over many tasks.  A bucket's first row gets the last row of the bucket
+    before it.  `order` must make rows of a key unique.
     """
-    pos = row_positions(df, [F.col(key)] + [F.col(c) for c in order], "_pos", buckets)
-    prev = pos.select((F.col("_pos") + 1).alias("_pos"), F.col(key).alias("_prev_key"),
-                      *[F.col(c).alias(prefix + c) for c in cols])
-    j = pos.join(prev, "_pos", "left")
-    same = F.col("_prev_key").eqNullSafe(F.col(key))
-    return j.select(*df.columns, *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in cols])
+    sort = [F.col(key), *map(F.col, order)]
+    ranged = in_buckets(df, sort, buckets)
+    row = F.struct(F.col(key).alias("_key"), *map(F.col, cols))
+    last = ranged.groupBy("_b").agg(F.max_by(row, F.struct(*sort)).alias("_last"))  # one row per bucket
+    carried = last.select("_b", F.lag("_last").over(Window.orderBy("_b")).alias("_carried"))
+    before = F.lag(row).over(Window.partitionBy("_b").orderBy(*sort))
+    j = ranged.join(F.broadcast(carried), "_b").withColumn("_before", F.coalesce(before, "_carried"))
+    same = F.col("_before._key").eqNullSafe(F.col(key))
+    return j.select(*df.columns, *[F.when(same, F.col(f"_before.{c}")).alias(prefix + c) for c in cols])

@@ -94,6 +94,12 @@ REP_QUOTAS = T.StructType([
     T.StructField("quota", T.DecimalType(12, 2)),
 ])
 
+ACCOUNT_REVIEWS = T.StructType([
+    T.StructField("client_id", T.LongType()),
+    T.StructField("reviewed_on", T.DateType()),
+    T.StructField("is_active", T.BooleanType()),
+])
+
 MONTHLY_KPIS = T.StructType([
     T.StructField("kpi_id", T.LongType()),
     T.StructField("month_year", T.DateType()),
@@ -128,6 +134,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "flat_deals": FLAT_DEALS,
     "targets": TARGETS,
     "rep_quotas": REP_QUOTAS,
+    "account_reviews": ACCOUNT_REVIEWS,
 }
 
 BASE_TABLES = ("accounts", "programs", "sales_reps", "deals")

@@ -14,12 +14,12 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealscope.functions.measures import LOST, WON, canonical_stage
-from dealscope.functions.ranking import with_predecessor
+from dealscope.functions.ranking import in_buckets, with_predecessor
 from dealscope.model import DEALS
 
 EDIT_COLUMNS = ("client_id", "program_id", "rep_id", "deal_value", "stage", "close_date", "created_at")
@@ -84,6 +84,34 @@ def deal_state_as_of(deals: DataFrame, feed: DataFrame, t: dt.datetime = DEFAULT
     return merge_deal_updates(deals, feed.where(F.col("changed_at") <= utc_timestamp(t)))
 
 
+def deal_history(deals: DataFrame, feed: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Every state of every deal with the time it held: the snapshot row, then each upsert.
+
+    `valid_from` is null for the snapshot row and `valid_to` for the current state; a delete ends a state
+    and adds none.  States are numbered inside ordered buckets, and what a deal has in earlier and later
+    buckets is added, so a deal with very many edits is spread over many tasks.
+    """
+    edits = dedupe_deal_updates(feed).select("deal_id", "changed_at", "update_id", (~is_delete()).alias("kept"), *EDIT_COLUMNS)
+    first = deals.select("deal_id", F.lit(None).cast("timestamp").alias("changed_at"),
+                         F.lit(None).cast("long").alias("update_id"), F.lit(True).alias("kept"), *EDIT_COLUMNS)
+    order = ["changed_at", "update_id"]  # nulls, and so the snapshot, come first
+    states = in_buckets(first.unionByName(edits), [F.col("deal_id"), *map(F.col, order)], buckets)
+
+    # Only the first and the last deal of a bucket can go on in another one.
+    ends = states.groupBy("_b").agg(F.min("deal_id").alias("low"), F.max("deal_id").alias("high"))
+    along = Window.partitionBy("deal_id").orderBy("_b")
+    parts = (states.join(F.broadcast(ends), "_b").where("deal_id = low or deal_id = high")
+             .groupBy("deal_id", "_b").agg(F.count_if("kept").alias("n"), F.min(F.struct(*order)).alias("start"))
+             .select("deal_id", "_b", F.sum("n").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+                     F.lead("start.changed_at").over(along).alias("after")))
+    inside = Window.partitionBy("_b", "deal_id").orderBy(*order)
+    nth = F.count_if("kept").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return (states.join(F.broadcast(parts), ["deal_id", "_b"], "left")
+            .withColumn("version", F.coalesce("before", F.lit(0)) + nth)
+            .withColumn("valid_to", F.coalesce(F.lead("changed_at").over(inside), "after"))
+            .where("kept").select("deal_id", "version", *EDIT_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to"))
+
+
 def utc_day(c) -> "F.Column":
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     c = F.col(c) if isinstance(c, str) else c

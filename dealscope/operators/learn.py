@@ -146,26 +146,32 @@ def account_activity(m: SalesModel) -> DataFrame:
 CHURN_FEATURES = ["log_deals", "won_share", "lost_share", "log_revenue", "years_idle", "age_years", "no_deals"]
 
 
-def churn_model(m: SalesModel):
+def churn_model(m: SalesModel, reviews: DataFrame | None = None):
     """Logistic regression of inactivity on account activity, fitted on accounts whose status is known.
 
+    The status comes from `reviews` (client_id, is_active) if given, else from the accounts themselves.
     Returns (model, data): data is `account_activity` with label and features.
     """
-    a = account_activity(m).withColumn(
-        "label", F.when(F.col("is_active").isNotNull(), (~F.col("is_active")).cast("double")))
+    a = account_activity(m)
+    status = a.select("client_id", "is_active") if reviews is None else reviews
+    status = status.groupBy("client_id").agg((~F.bool_or("is_active")).cast("double").alias("label"))
+    a = a.join(status, "client_id", "left")
     data = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features").transform(a)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                regParam=0.01).fit(data.where(F.col("label").isNotNull()))
     return model, data
 
 
-def account_churn_risk(m: SalesModel) -> DataFrame:
+def account_churn_risk(m: SalesModel, reviews: DataFrame | None = None) -> DataFrame:
     """Churn risk of each active account, learned from accounts already marked inactive.
 
+    Pass the account reviews where there are any: they follow a client's deals more closely than the
+    flag that is set when an account is entered.
+
     Output: client_id, churn_risk (probability of becoming inactive) and
     risk_rank (1 = riskiest; ties share a rank).
     """
-    model, data = churn_model(m)
+    model, data = churn_model(m, reviews)
     scored = model.transform(data.where(F.col("is_active") == F.lit(True))).select(
         "client_id", vector_to_array("probability")[1].alias("churn_risk"))
     return rank_keys(scored, "churn_risk", descending=True, out="risk_rank")

@@ -101,6 +101,31 @@ def duplicate_accounts(accounts: DataFrame) -> DataFrame:
         "client_id", "name_key", "group_size", "keeper_id")
 
 
+def consolidate_accounts(accounts: DataFrame, deals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One account per normalized company name, and the deals moved to it.
+
+    The smallest id stays.  Each other column takes the first non-null value in order of the ids.  The
+    accounts also tell how many were merged and how many deals they hold.
+    """
+    key = F.coalesce(name_key_udf()(F.col("client_name")), F.concat(F.lit("\0"), F.col("client_id")))
+    keyed = accounts.withColumn("name_key", key)
+    values = [c for c in accounts.columns if c != "client_id"]
+    first = [F.min(F.when(F.col(c).isNotNull(), F.struct("client_id", F.col(c).alias("v")))).alias(c) for c in values]
+    merged = keyed.groupBy("name_key").agg(F.min("client_id").alias("company_id"), F.count("*").alias("merged_accounts"), *first)
+    moved = (skew_join(keyed.select("client_id", "name_key"), merged.where("merged_accounts > 1"), "name_key", salt_by="client_id")
+             .where("client_id != company_id").select("client_id", "company_id"))
+
+    per_client = deals.where("client_id is not null").groupBy("client_id").agg(F.count("*").alias("n"))
+    held = (per_client.join(moved, "client_id", "left").groupBy(F.coalesce("company_id", "client_id").alias("company_id"))
+            .agg(F.sum("n").alias("deals")))
+    companies = merged.join(held, "company_id", "left").select(
+        F.col("company_id").alias("client_id"), *(F.col(f"{c}.v").alias(c) for c in values), "merged_accounts",
+        F.coalesce("deals", F.lit(0)).cast("long").alias("deals"))
+    new_id = F.coalesce("company_id", "client_id").alias("client_id")
+    return companies, skew_join(deals, moved, "client_id", "left").select(
+        *(new_id if c == "client_id" else c for c in deals.columns))
+
+
 # --- flat export validation -------------------------------------------------
 
 _AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"

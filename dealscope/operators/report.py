@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.measures import SUM_MONEY, is_won, money_mean, win_rate
 from dealscope.functions.periods import in_range, month_start, year_bounds
+from dealscope.functions.ranking import row_positions
 from dealscope.model import SalesModel
 from dealscope.operators.kpis import (
     region_order, rep_measures, won_by_program_name, won_by_region_state,
@@ -108,6 +109,31 @@ def format_report(df: DataFrame, money_cols: list[str] | tuple[str, ...] = ()) -
     for name in df.columns:
         c = F.col(name)
         if name in money_cols:
-            c = F.when(c.isNotNull(), F.concat(F.lit("$"), F.format_number(c.cast("double"), 0)))
+            c = F.when(c.isNotNull(), F.concat(F.lit("$"), F.format_number(c, 0)))
         cols.append(c.alias(name.replace("_", " ").title()))
     return df.select(*cols)
+
+
+def sheet_lines(sheet: str, table: DataFrame, order: list, above: int = 0) -> DataFrame:
+    """A result as lines of text (sheet, line, cells): its headings, then its rows in `order`.
+
+    The first line is number `above` + 1.  Keys that only tell rows apart are left out.
+    """
+    shown = [c for c in table.columns if c not in ("rep_id", "deal_id")]
+    headings = table.sparkSession.range(1).select(
+        F.lit(above + 1).cast("long").alias("line"), F.array(*(F.lit(c.replace("_", " ").title()) for c in shown)).alias("cells"))
+    rows = row_positions(table, order, "_nth").select(
+        (F.col("_nth") + above + 1).alias("line"),
+        F.array(*(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in shown)).alias("cells"))
+    return headings.union(rows).select(F.lit(sheet).alias("sheet"), "line", "cells")
+
+
+def headline_lines(sheet: str, kpis: DataFrame, win_rate_pct: DataFrame) -> DataFrame:
+    """Two lines: the names of the headline figures, and their values as readers see them."""
+    values = format_report(kpis, ["total_rev", "avg_deal"]).crossJoin(win_rate_pct).select(
+        "Total Rev", F.col("Total Deals").cast("string"), "Avg Deal",
+        F.concat(F.col("win_rate").cast("decimal(20,1)").cast("string"), F.lit("%")))
+    lines = F.array(F.array(*map(F.lit, ("Total Revenue (YTD)", "Deals Closed", "Avg Deal Size", "Win Rate"))),
+                    F.array(*(F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in values.columns)))
+    return values.select(F.posexplode(lines).alias("line", "cells")).select(
+        F.lit(sheet).alias("sheet"), (F.col("line") + 1).cast("long").alias("line"), "cells")

@@ -251,8 +251,8 @@ def generate_sample_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn risk of active accounts, learned from inactive ones."""
-    return learn.account_churn_risk(load_model(spark, data_dir))
+    """Churn risk of active accounts, learned from the latest account reviews."""
+    return learn.account_churn_risk(load_model(spark, data_dir), read_table(spark, data_dir, "account_reviews"))
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ with unchanged inputs store equal tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,12 @@ from pyspark.sql import types as T
 
 from dealscope.functions.periods import Period, period_bounds
 from dealscope.model import (
-    ACCOUNTS, DEALS, FLAT_EXPORT, MONTHLY_KPIS, SalesModel, load_model, read_table,
+    ACCOUNTS, BASE_TABLES, DEALS, FLAT_EXPORT, MONTHLY_KPIS, SalesModel, load_model, read_table,
 )
 from dealscope.operators import dashboard, feed, flat, learn, quality, report
 from dealscope.sources.csv import CSV_OPTIONS, read_csv, write_options
 from dealscope.sources.store import TableStore
-from dealscope.sources.tables import read_checked
+from dealscope.sources.tables import create_tables, read_checked
 
 AS_OF = dt.date(2025, 10, 31)
 CSV_READ = {k: v for k, v in CSV_OPTIONS.items() if k not in ("nullValue", "emptyValue", "mode")}
@@ -90,6 +91,30 @@ def weekly_sales_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_
         F.lit(as_of).alias("report_date"), "result_name", "row_count")
 
 
+def formatted_sales_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
+                           store: TableStore | None = None) -> DataFrame:
+    """The weekly report as five sheets of text lines (sheet, line, cells), stored under its date.
+
+    A rerun for the same date replaces its sheets.
+    """
+    store = store or TableStore.for_data(spark, data_dir)
+    m = _checked_model(spark, data_dir)
+    results = report_results(m, as_of)
+    rate = dashboard.kpi_yoy(m, as_of).where("metric = 'win_rate'").select(F.col("current_value").alias("win_rate"))
+    by_revenue = F.col("revenue").desc_nulls_last()
+    lines = report.headline_lines("Executive Summary", results["executive_kpis"], rate)
+    for sheet, result, order, above in (
+            ("Executive Summary", "report_monthly_revenue", [F.to_date("month", "MMM yyyy")], 2),
+            ("Program Performance", "report_by_program", [by_revenue, F.col("program_name").asc_nulls_first()], 0),
+            ("Regional Breakdown", "report_by_region", list(report.region_order()), 0),
+            ("Rep Performance", "report_rep_performance", [by_revenue, F.col("rep_id")], 0),
+            ("Recent Deals", "recent_deals", list(report.recent_order()), 0)):
+        lines = lines.union(report.sheet_lines(sheet, results[result], order, above))
+    name = f"formatted_report/{as_of.isoformat()}"
+    store.write(lines, name)
+    return store.read(name)
+
+
 def dashboard_datasets(m: SalesModel, period: Period, program: str | None) -> dict[str, DataFrame]:
     """The nine dashboard datasets for a period, with deals limited to one program name if given."""
     seg = dashboard.filter_segment(m, program=program) if program is not None else m
@@ -320,6 +345,40 @@ def publish_bi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("vw_kpi_summary")
 
 
+def create_sales_database(spark: SparkSession, data_dir: str, database: str = "sales",
+                          store: TableStore | None = None) -> DataFrame:
+    """Fill the five tables of a catalog database and create its quarterly KPI view: one row for each.
+
+    Tables and view stay in the catalog for later sessions.  A rerun points the tables at new contents;
+    other objects in the database stay.
+    """
+    store = store or TableStore.for_data(spark, data_dir)
+    tables = {name: read_checked(spark, data_dir, name) for name in BASE_TABLES}
+    tables["monthly_kpis"] = dashboard.monthly_kpi_snapshot(load_model(spark, data_dir))
+    base = store.write_set(f"database/{database}", tables)
+    create_tables(spark, database, folders={name: f"{base}/{name}" for name in tables})
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.vw_kpi_summary AS" + KPI_SUMMARY_SQL.format(deals=f"`{database}`.deals"))
+    counts = [spark.table(f"`{database}`.{name}").agg(F.count("*").alias("row_count"))
+              .select(F.lit(name).alias("object_name"), F.lit(kind).alias("object_type"), "row_count")
+              for name, kind in [*((t, "table") for t in tables), ("vw_kpi_summary", "view")]]
+    return reduce(DataFrame.union, counts)
+
+
+def consolidate_accounts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge accounts of the same company and move their deals; stores both tables as one set."""
+    store = store or TableStore.for_data(spark, data_dir)
+    accounts, deals = quality.consolidate_accounts(*(read_table(spark, data_dir, t) for t in ("accounts", "deals")))
+    store.write_set("consolidated", {"accounts": accounts, "deals": deals})
+    return store.read("consolidated", part="accounts")
+
+
+def deal_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store every state that each deal has been in, with the time it held."""
+    store = store or TableStore.for_data(spark, data_dir)
+    store.write(feed.deal_history(*(read_table(spark, data_dir, t) for t in ("deals", "deal_updates"))), "deal_history")
+    return store.read("deal_history")
+
+
 def win_propensity_scores(spark: SparkSession, data_dir: str,
                           store: TableStore | None = None) -> DataFrame:
     """Train the win model on non-held-out closed deals, store it, and score open and held-out deals."""

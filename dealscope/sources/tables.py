@@ -72,16 +72,24 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_tables(spark: SparkSession, database: str, location: str | None = None) -> list[str]:
+def create_tables(spark: SparkSession, database: str, location: str | None = None,
+                  folders: dict[str, str] | None = None) -> list[str]:
     """Create the database (if absent) and the five model tables as Parquet catalog tables.
 
-    Existing tables are kept.  Returns the qualified table names.
+    Existing tables are kept.  With `folders`, each table then holds the rows in its folder; those it
+    held before stay where they are.  Returns the qualified table names.
     """
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
     names = []
     for name, schema in [(n, SCHEMAS[n]) for n in BASE_TABLES] + [("monthly_kpis", MONTHLY_KPIS)]:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet")
+        table, at = f"`{database}`.`{name}`", ""
+        if folders:
+            at = " LOCATION '" + folders[name].replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{at}")
+        if folders:
+            spark.sql(f"ALTER TABLE {table} SET{at}")
+            spark.catalog.refreshTable(table)
         names.append(f"{database}.{name}")
     return names
 

@@ -195,21 +195,17 @@ def test_stage_velocity_matches_brute_force(spark, request, which):
 
 
 def test_churn_model_ranks_inactive_accounts_higher(spark, sf001):
-    """The model must rank inactive accounts above active ones more often than not.
-
-    In these tables inactive and active accounts have nearly the same activity
-    profile, so only a weak signal exists to learn.
-    """
+    """Learned from the reviews, the model ranks inactive accounts clearly above active ones."""
     from pyspark.ml.functions import vector_to_array
 
-    model, data = learn.churn_model(load_model(spark, sf001))
+    model, data = learn.churn_model(load_model(spark, sf001), read_table(spark, sf001, "account_reviews"))
     scored = model.transform(data.where("label is not null")).select(
         "client_id", "label", vector_to_array("probability")[1].alias("p")).toPandas()
     ranks = scored["p"].rank()
     pos = scored["label"] == 1.0
     n_pos, n_neg = int(pos.sum()), int((~pos).sum())
     auc = (ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
-    assert auc > 0.5, auc
+    assert auc > 0.7, auc
     assert scored["p"].between(0, 1).all()
 
 
