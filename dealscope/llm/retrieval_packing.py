@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 _ODD_SPACE = re.compile(r"\s ")
 _ID = np.dtype("<u4")
+#: Tokens that the vocabulary reserves; a text that spells one gets its id.
+RESERVED = {"<|endoftext|>": 50256}
 
 
 @cache
@@ -34,7 +36,7 @@ def _encoding(rank_file: str):
 
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=RESERVED)
 
 
 class Tokenizer(dict):
@@ -56,7 +58,7 @@ class Tokenizer(dict):
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.encoder.encode_ordinary(text), _ID).tobytes()
+        return np.array(self.encoder.encode(text, allowed_special="all"), _ID).tobytes()
 
     def encode(self, text: str) -> bytes:
         if text[:1].isspace() or _ODD_SPACE.search(text):
