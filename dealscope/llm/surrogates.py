@@ -39,6 +39,8 @@ _IP = re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?!$)|$)){4}")
 _CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}")
 _PHONE = re.compile(r"\+\d[\d ().-]{6,}|\(\d{2,5}\) ?\d[\d .-]{4,}|\d{3}([ .-])\d{3}\1\d{4}")
 _TAX = re.compile(r"\d{3}-\d{2}-\d{4}")
+_NUMERIC = (("ip", _IP), ("card", _CARD), ("tax", _TAX), ("phone", _PHONE))
+_LONGEST_PHONE, _MOST_PARTS = 15, 8  # digits of a phone number, and blocks that spaces cut a number into
 _SECRET = re.compile(r"\b(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|sk-[\w-]{20,})\b")
 
 
@@ -56,11 +58,7 @@ def find(text: str) -> list[tuple[int, int, str, str]]:
             found.append((before.start(), m.end(), "email", (before[0] + m[0]).lower()))
     for m in _NUMBER.finditer(text):
         if len(m[0]) > 6:
-            kind = next((k for k, p in (("ip", _IP), ("card", _CARD), ("tax", _TAX), ("phone", _PHONE)) if p.fullmatch(m[0])), None)
-            if kind:
-                if country := kind == "phone" and re.match(r"\+(\d{1,3})\b", m[0]):
-                    kind = f"phone {country[1]}"
-                found.append((m.start(), m.end(), kind, m[0] if kind == "ip" else re.sub(r"\D", "", m[0])))
+            found += ((m.start() + start, m.start() + end, kind, value) for start, end, kind, value in _numeric(m[0]))
     names: dict[str, str] = {}
     for m in _TITLED.finditer(text):
         words = [w for w in m[2].split() if w[0].isupper()]
@@ -77,6 +75,25 @@ def find(text: str) -> list[tuple[int, int, str, str]]:
     return out
 
 
+def _numeric(run: str) -> Iterator[tuple[int, int, str, str]]:
+    """Entities in a run of numbers, where several may stand side by side; the longest come first."""
+    words = [(m.start(), m.end()) for m in re.finditer(r"\S+", run)]
+    n = 0
+    while n < len(words):
+        for last in range(min(n + _MOST_PARTS, len(words)), n, -1):
+            start, end = words[n][0], words[last - 1][1]
+            part = run[start:end].rstrip(".-")
+            kind = next((k for k, p in _NUMERIC if p.fullmatch(part)), None)
+            digits = re.sub(r"\D", "", part)
+            if kind and not (kind == "phone" and len(digits) > _LONGEST_PHONE):
+                if country := kind == "phone" and re.match(r"\+(\d{1,3})\b", part):
+                    kind = f"phone {country[1]}"
+                yield start, start + len(part), kind, part if kind == "ip" else digits
+                n = last - 1
+                break
+        n += 1
+
+
 def _script(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
 

@@ -88,7 +88,8 @@ def test_sequences_hold_every_token_once(table, docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     model = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    model.encode_special_tokens = True
+    docs = [*docs, (len(docs), "one<|endoftext|> two <|endoftext|>")]  # a text that spells a reserved token
+    table = table.union(table.sparkSession.createDataFrame([(*docs[-1], 1, 0.5)], SCHEMA))
     got = packed_sequences(table, f"{folder}/byte_bpe_50k.tiktoken", window=256, shard_documents=10).collect()
     for doc, text in docs:
         ids = [*model.encode(text or "", add_special_tokens=False).ids, 1]
@@ -134,6 +135,13 @@ def test_surrogates_keep_type_distinctness_and_references(spark):
         assert value in got[1][0]
 
 
+def test_numbers_side_by_side_are_told_apart():
+    # Numbers made up for this test.
+    text = "2353820953013749 4550997810720808; +1 555 010 1234 10.1.2.3 7 and 10 20 30 40 50 60 70"
+    assert [(text[a:b], kind) for a, b, kind, _ in find(text)] == [
+        ("2353820953013749", "card"), ("4550997810720808", "card"), ("+1 555 010 1234", "phone 1"), ("10.1.2.3", "ip")]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # 3,000 made-up addresses with few possible surrogates of their form.
     values = [f"{a}{b}@x{c}.org" for a in "abcdefghij" for b in "klmnopqrst" for c in range(30)]
