@@ -27,6 +27,7 @@ _COMMIT = T.StructType([
     T.StructField("version", T.StringType(), False),
     T.StructField("batch_id", T.LongType(), True),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("source", T.StringType(), True),
 ])
 
 WAREHOUSE_CONF = "dealscope.warehouse"
@@ -103,15 +104,19 @@ class TableStore:
         head = self._head(name)
         return None if head is None else f"{self._table_dir(name)}/{head['version']}"
 
-    def has_batch(self, name: str, batch_id: int) -> bool:
-        """True when a write for this streaming batch id was already committed."""
+    def has_batch(self, name: str, batch_id: int, source: str) -> bool:
+        """True when this batch of the stream that `source` names was already committed.
+
+        Batch numbers start again with each checkpoint, so the checkpoint tells streams apart.
+        """
         log = self._log(name)
-        return bool(log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty())
+        return bool(log is not None and not log.where(
+            (F.col("batch_id") == batch_id) & (F.col("source") == source)).isEmpty())
 
-    def _commit(self, name: str, version: str, batch_id: int | None) -> None:
+    def _commit(self, name: str, version: str, batch_id: int | None, source: str | None = None) -> None:
         head = self._head(name)
         seq = 0 if head is None else head["seq"] + 1
-        row = [(seq, version, batch_id, dt.datetime.now(dt.timezone.utc))]
+        row = [(seq, version, batch_id, dt.datetime.now(dt.timezone.utc), source)]
         (self.spark.createDataFrame(row, _COMMIT).coalesce(1).write.mode("append")
          .parquet(f"{self._table_dir(name)}/_commits"))
         self._heads[name] = {"seq": seq, "version": version, "batch_id": batch_id}
@@ -121,12 +126,12 @@ class TableStore:
         return f"v{stamp}-{uuid.uuid4().hex[:8]}"
 
     def write(self, df: DataFrame, name: str, fmt: str = "parquet",
-              options: dict | None = None, batch_id: int | None = None) -> str:
+              options: dict | None = None, batch_id: int | None = None, source: str | None = None) -> str:
         """Write `df` as a new version of `name` and make it current; returns its folder."""
         version = self._new_version()
         path = f"{self._table_dir(name)}/{version}"
         df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
-        self._commit(name, version, batch_id)
+        self._commit(name, version, batch_id, source)
         return path
 
     def write_set(self, name: str, frames: dict[str, DataFrame], parallel: int = 4,

@@ -4,10 +4,11 @@ The feed arrives as Parquet files in a folder.  Each job reads it with
 `readStream` (declared schema, `maxFilesPerTrigger` per micro-batch), keeps
 its running state in Spark's state store under a checkpoint folder, and
 upserts every micro-batch into a `TableStore` table with `foreachBatch`.
-Batch ids are recorded with each commit (or, for the deal upsert, batches
-only append edits reduced by `max`), so a batch replayed after a failure is
-not applied twice; restarting with the same checkpoint resumes with the
-first unprocessed file.
+Each commit records the batch's number and its checkpoint (or, for the deal
+upsert, batches only append edits reduced by `max`), so a batch replayed after a
+failure is not applied twice; restarting with the same checkpoint resumes with
+the first unprocessed file.  With a new checkpoint the feed is read from its
+start, and every total it reaches replaces the stored one.
 
 Late rows are never dropped (no watermark): the upsert keeps the latest edit
 per deal whatever the arrival order, and daily or hourly totals are keyed by
@@ -51,7 +52,7 @@ def _edit_struct(schema_source: DataFrame) -> T.StructType:
 
 def stream_deal_updates(spark: SparkSession, feed_dir: str, base_deals: DataFrame, store: TableStore,
                         checkpoint: str, max_files: int = 1, available_now: bool = True) -> DataFrame:
-    """Keep the deals table current from the feed (merge on read); returns the current table.
+    """Keep the deals table current from the feed; returns the current table.
 
     The streaming aggregation keeps, per deal, the latest edit seen so far
     (state grows with the number of deals, not with the feed).  Each
@@ -59,7 +60,8 @@ def stream_deal_updates(spark: SparkSession, feed_dir: str, base_deals: DataFram
     edit log, so a batch costs what it carries, not the size of the table.
     The current table is the snapshot with, per deal, the latest logged edit
     applied; since that is a `max`, a batch replayed after a failure (appended
-    twice) changes nothing.
+    twice) changes nothing.  A run that ends with the files at hand stores that
+    table as a new version of `stream_deals`, so readers don't merge again.
     """
     src = read_feed(spark, feed_dir, max_files)
     latest = src.groupBy("deal_id").agg(
@@ -71,10 +73,15 @@ def stream_deal_updates(spark: SparkSession, feed_dir: str, base_deals: DataFram
         store.append(batch.select("deal_id", "e"), EDIT_LOG)
 
     _run(latest, log_batch, checkpoint, "update", available_now)
-    return current_stream_deals(store, base_deals, log_schema)
+    current = current_stream_deals(store, base_deals, log_schema)
+    if not available_now:
+        return current
+    store.write(current, STREAM_DEALS)
+    return store.read(STREAM_DEALS, current.schema)
 
 
 EDIT_LOG = "stream_deal_edits"
+STREAM_DEALS = "stream_deals"
 
 
 def current_stream_deals(store: TableStore, base_deals: DataFrame, log_schema: T.StructType) -> DataFrame:
@@ -92,14 +99,23 @@ def current_stream_deals(store: TableStore, base_deals: DataFrame, log_schema: T
     return apply_edits(base, log.groupBy("deal_id").agg(F.max("e").alias("e")))
 
 
-def _upsert_keyed(store: TableStore, name: str, keys: list[str]):
+def _upsert_keyed(store: TableStore, name: str, keys: list[str], checkpoint: str):
+    """Replace the stored rows whose keys a batch has; null keys equal each other."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if store.has_batch(name, batch_id):
+        if store.has_batch(name, batch_id, checkpoint):
             return
-        current = store.read(name)
-        merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti") \
-            .unionByName(batch)
-        store.write(merged, name, batch_id=batch_id)
+        batch = batch.persist()  # read twice below; its stateful work must run once
+        try:
+            current = store.read(name)
+            if current is None:
+                merged = batch
+            else:
+                new = batch.select(*(F.col(k).alias(f"_{k}") for k in keys))
+                same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+                merged = current.join(new, same, "left_anti").unionByName(batch)
+            store.write(merged, name, batch_id=batch_id, source=checkpoint)
+        finally:
+            batch.unpersist()
     return upsert
 
 
@@ -111,7 +127,7 @@ def stream_won_revenue_by_day(spark: SparkSession, feed_dir: str, store: TableSt
     daily = won.groupBy(utc_day("changed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("won_edits"),
         F.sum("deal_value").cast(SUM_MONEY).alias("won_value"))
-    _run(daily, _upsert_keyed(store, WON_BY_DAY, ["day"]), checkpoint, "update", available_now)
+    _run(daily, _upsert_keyed(store, WON_BY_DAY, ["day"], checkpoint), checkpoint, "update", available_now)
     return store.read(WON_BY_DAY)
 
 
@@ -122,19 +138,6 @@ def stream_stage_change_counts(spark: SparkSession, feed_dir: str, store: TableS
     counts = src.groupBy(F.window("changed_at", "1 hour").start.alias("window_start"),
                          F.col("op"), canonical_stage().alias("stage")).agg(
         F.count(F.lit(1)).alias("edits"))
-    keys = ["window_start", "op", "stage"]
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if store.has_batch(STAGE_COUNTS, batch_id):
-            return
-        current = store.read(STAGE_COUNTS)
-        if current is None:
-            merged = batch
-        else:
-            cond = [current[k].eqNullSafe(batch[k]) for k in keys]
-            kept = current.join(batch.select(*keys), cond, "left_anti")
-            merged = kept.unionByName(batch)
-        store.write(merged, STAGE_COUNTS, batch_id=batch_id)
-
+    upsert = _upsert_keyed(store, STAGE_COUNTS, ["window_start", "op", "stage"], checkpoint)
     _run(counts, upsert, checkpoint, "update", available_now)
     return store.read(STAGE_COUNTS)
