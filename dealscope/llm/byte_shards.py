@@ -41,7 +41,8 @@ def byte_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     placed = ranged.join(F.broadcast(starts), "part").select(
         "doc_id", "size", "text_crc32",
         F.expr("rows_before").alias("rows_before"), F.row_number().over(inside).alias("nth"),
-        F.floor(start.cast("decimal(38,0)") * shards / F.col("all_bytes")).cast("int").alias("shard"))
+        # Whole numbers throughout: a rounded quotient could reach the number of shards.
+        F.call_function("div", start.cast("decimal(38,0)") * shards, F.col("all_bytes")).cast("int").alias("shard"))
     placed = placed.withColumn("position", F.col("rows_before") + F.col("nth") - 1)
     firsts = placed.groupBy("shard").agg(F.min("position").alias("first"))  # one row per shard
     return placed.join(F.broadcast(firsts), "shard").select(

@@ -83,6 +83,11 @@ def test_shards_are_contiguous_and_balanced(table, docs):
         assert abs(sum(x.size for x in own) - sum(x.size for x in got) / 4) <= max(x.size for x in got)
 
 
+def test_an_empty_text_after_a_long_one_stays_in_the_last_shard(spark):
+    table = spark.createDataFrame([(1, 17_000_000), (2, 0)], "doc_id long, n int").selectExpr("doc_id", "repeat('x', n) as text")
+    assert [(x.doc_id, x.shard) for x in sorted(byte_shards(table, 8).collect())] == [(1, 0), (2, 7)]
+
+
 def test_sequences_hold_every_token_once(table, docs):
     from tokenizers import Tokenizer
 
