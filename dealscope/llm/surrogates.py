@@ -40,7 +40,8 @@ _CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}")
 _PHONE = re.compile(r"\+\d[\d ().-]{6,}|\(\d{2,5}\) ?\d[\d .-]{4,}|\d{3}([ .-])\d{3}\1\d{4}")
 _TAX = re.compile(r"\d{3}-\d{2}-\d{4}")
 _NUMERIC = (("ip", _IP), ("card", _CARD), ("tax", _TAX), ("phone", _PHONE))
-_LONGEST_PHONE, _MOST_PARTS = 15, 8  # digits of a phone number, and blocks that spaces cut a number into
+_WORD = re.compile(r"\(?[^\s()]+\)?")
+_LONGEST_PHONE, _MOST_PARTS = 15, 8  # digits of a phone number, and blocks that spaces and brackets cut a number into
 _SECRET = re.compile(r"\b(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|sk-[\w-]{20,})\b")
 
 
@@ -77,23 +78,34 @@ def find(text: str) -> list[tuple[int, int, str, str]]:
 
 def _numeric(run: str) -> Iterator[tuple[int, int, str, str]]:
     """Entities in a run of numbers, where several may stand side by side; the longest come first."""
-    words = [(m.start(), m.end()) for m in re.finditer(r"\S+", run)]
+    words = [(m.start(), m.end()) for m in _WORD.finditer(run)]
     n = 0
     while n < len(words):
         for last in range(min(n + _MOST_PARTS, len(words)), n, -1):
             start, end = words[n][0], words[last - 1][1]
-            part = run[start:end].rstrip(".-")
-            kind = next((k for k, p in _NUMERIC if p.fullmatch(part)), None)
-            digits = re.sub(r"\D", "", part)
-            if kind and not (kind == "phone" and len(digits) > _LONGEST_PHONE):
-                if country := kind == "phone" and re.match(r"\+(\d{1,3})\b", part):
-                    kind = f"phone {country[1]}"
-                yield start, start + len(part), kind, part if kind == "ip" else digits
+            part = run[start:end].rstrip(".-)")
+            kind = _number_kind(part)
+            if not kind and part[0] == "(":  # the bracket may belong to the sentence
+                start, part = start + 1, part[1:]
+                kind = _number_kind(part)
+            if kind:
+                yield start, start + len(part), kind, part if kind == "ip" else re.sub(r"\D", "", part)
                 n = last - 1
                 break
         n += 1
 
 
+def _number_kind(part: str) -> str | None:
+    """The type of a number that is an entity as a whole."""
+    kind = next((k for k, p in _NUMERIC if p.fullmatch(part)), None)
+    if kind != "phone":
+        return kind
+    if len(re.sub(r"\D", "", part)) > _LONGEST_PHONE:
+        return None
+    country = re.match(r"\+(\d{1,3})\b", part)
+    return f"phone {country[1]}" if country else kind
+
+
 def _script(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
 

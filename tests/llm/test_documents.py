@@ -147,6 +147,15 @@ def test_numbers_side_by_side_are_told_apart():
         ("2353820953013749", "card"), ("4550997810720808", "card"), ("+1 555 010 1234", "phone 1"), ("10.1.2.3", "ip")]
 
 
+def test_numbers_in_brackets_are_found():
+    # Numbers made up for this test.
+    values = {"4111111111111111": "card", "10.1.2.3": "ip", "123-45-6789": "tax", "212-555-0100": "phone"}
+    for value, kind in values.items():
+        for text in (f"({value})", f"see ({value}) 5 times", f"7 ({value}), then", f"(as {value}) 5", f"{value}(5)"):
+            assert [(text[a:b], k, v) for a, b, k, v in find(text)] == [(value, *find(value)[0][2:])] and find(value)[0][2] == kind
+    assert [x[:3] for x in find("((212) 555-0100)")] == [(1, 15, "phone")]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # 3,000 made-up addresses with few possible surrogates of their form.
     values = [f"{a}{b}@x{c}.org" for a in "abcdefghij" for b in "klmnopqrst" for c in range(30)]
