@@ -68,32 +68,37 @@ class Tokenizer(dict):
 
 
 class Neighbours:
-    """BM25 index of a shard: for every token the documents that hold it, with their weights.
+    """BM25 index of a shard: for every token the documents that hold it, with their weights."""
 
-    Tokens in more than `common` of the documents say little about a neighbour and are not indexed.
-    """
-
-    def __init__(self, documents: list[np.ndarray], common: float = 0.1, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
         n = len(documents)
         sizes = np.array([len(x) for x in documents])
         pairs, count = np.unique(np.concatenate(documents).astype(np.int64) * n + np.repeat(np.arange(n), sizes),
                                  return_counts=True)
         tokens = pairs // n
         df = np.bincount(tokens)
-        kept = df[tokens] <= max(2, common * n)
-        tokens, self.owner, count = tokens[kept], pairs[kept] % n, count[kept]
+        owner = pairs % n
         norm = k1 * (1 - b + b * sizes / sizes.mean())
         idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        self.weight = idf[tokens] * count * (k1 + 1) / (count + norm[self.owner])
-        self.begin = np.searchsorted(tokens, np.arange(len(df) + 1))
+        weight = idf[tokens] * count * (k1 + 1) / (count + norm[owner])
+        # Tokens of many documents have a row of weights each, which is faster to add up than a list.
+        often = 10 * df > n
+        self.row = np.where(often, np.cumsum(often) - 1, -1)
+        dense = often[tokens]
+        self.rows = np.zeros((np.count_nonzero(often), n), np.float32)
+        self.rows[self.row[tokens[dense]], owner[dense]] = weight[dense]
+        self.owner, self.weight = owner[~dense], weight[~dense]
+        self.begin = np.searchsorted(tokens[~dense], np.arange(len(df) + 1))
         self.used = np.zeros(n, bool)
 
     def of(self, ids: np.ndarray, most: int) -> np.ndarray:
         """Unused documents, best match first; those without a common token come last."""
         tokens = np.unique(ids)
         begin, size = self.begin[tokens], self.begin[tokens + 1] - self.begin[tokens]
-        rows = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-        score = np.bincount(self.owner[rows], self.weight[rows], len(self.used))
+        places = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        asked = np.zeros(len(self.rows), np.float32)
+        asked[self.row[tokens][self.row[tokens] >= 0]] = 1
+        score = np.bincount(self.owner[places], self.weight[places], len(self.used)) + asked @ self.rows
         free = np.flatnonzero(~self.used)
         if len(free) > most:
             free = free[np.argpartition(-score[free], most)[:most]]

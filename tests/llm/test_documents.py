@@ -108,6 +108,22 @@ def test_sequences_hold_every_token_once(table, docs):
     assert all(n <= 256 and n & (n - 1) == 0 for n in sequences.values())
 
 
+def topics_by_sequence(spark, partitions):
+    """The topics in each sequence of 36 made-up documents: twelve on each of three topics, in turns."""
+    draw = random.Random(1)
+    texts = [" ".join(draw.choice(("abcdefgh", "ijklmnop", "qrstuvwx")[n % 3]) for _ in range(15)) for n in range(36)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize([*enumerate(texts)], partitions), "doc_id long, text string")
+    found = {}
+    for x in packed_sequences(table, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", window=64).collect():
+        found.setdefault(x.sequence_id, set()).add(x.doc_id % 3)
+    return list(found.values())
+
+
+def test_tokens_of_many_documents_make_neighbours(spark):
+    topics = topics_by_sequence(spark, 1)
+    assert len(topics) == 9 and all(len(x) == 1 for x in topics)
+
+
 def test_token_counts_match_plain_segmentation(table, docs):
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     scores = piece_scores(model)
