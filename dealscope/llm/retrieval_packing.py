@@ -6,8 +6,8 @@ best first, and they fill the sequence greedily.  The document that reaches the
 cut there, and its rest opens the next sequence.  What is left when a shard has no more documents is
 cut at powers of two, which need no padding.
 
-A shard is a run of documents in one task, so nothing is shuffled, and a shard's sequences depend on
-its own documents only.
+How rare a token is, and how long a document usually is, is counted over all documents.  Neighbours are
+looked for in the seed's own shard only, which is a run of documents in one task.
 """
 
 from __future__ import annotations
@@ -16,11 +16,15 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealscope.llm.shared import stored
 
 #: How the byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -67,10 +71,40 @@ class Tokenizer(dict):
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
+class Corpus(NamedTuple):
+    """What BM25 needs to know of all documents: each token's weight by rarity, and the mean length."""
+
+    idf: np.ndarray
+    mean_size: float
+
+
+def corpus_of(encoded: DataFrame) -> Corpus:
+    """Counts over all documents' `ids`; one row per token of the vocabulary goes to the driver."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents, size, df = 0, 0, np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in (np.frombuffer(x, _ID) for x in batch.column(0).to_pylist()):
+                documents, size = documents + 1, size + len(ids)
+                tokens = np.unique(ids)
+                if tokens[-1] >= len(df):
+                    df = np.pad(df, (0, int(tokens[-1]) + 1 - len(df)))
+                df[tokens] += 1
+        held = np.flatnonzero(df)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([[-2, -1], held])),
+                                          pa.array(np.concatenate([[documents, size], df[held]]))], ["token", "n"])
+
+    rows = encoded.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = {token: n for token, n in rows.collect()}
+    documents, size = counts.pop(-2, 0), counts.pop(-1, 0)
+    df = np.zeros(max(counts, default=-1) + 1)
+    df[list(counts)] = list(counts.values())
+    return Corpus(np.log1p((documents - df + 0.5) / (df + 0.5)), size / max(1, documents))
+
+
 class Neighbours:
     """BM25 index of a shard: for every token the documents that hold it, with their weights."""
 
-    def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus, k1: float = 1.2, b: float = 0.75):
         n = len(documents)
         sizes = np.array([len(x) for x in documents])
         pairs, count = np.unique(np.concatenate(documents).astype(np.int64) * n + np.repeat(np.arange(n), sizes),
@@ -78,9 +112,8 @@ class Neighbours:
         tokens = pairs // n
         df = np.bincount(tokens)
         owner = pairs % n
-        norm = k1 * (1 - b + b * sizes / sizes.mean())
-        idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        weight = idf[tokens] * count * (k1 + 1) / (count + norm[owner])
+        norm = k1 * (1 - b + b * sizes / corpus.mean_size)
+        weight = corpus.idf[tokens] * count * (k1 + 1) / (count + norm[owner])
         # Tokens of many documents have a row of weights each, which is faster to add up than a list.
         often = 10 * df > n
         self.row = np.where(often, np.cumsum(often) - 1, -1)
@@ -105,9 +138,9 @@ class Neighbours:
         return free[np.lexsort((free, -score[free]))]
 
 
-def pack(documents: list[np.ndarray], window: int) -> list[tuple[int, int, int, int, int]]:
+def pack(documents: list[np.ndarray], window: int, corpus: Corpus) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold every token of a shard once."""
-    index = Neighbours(documents)
+    index = Neighbours(documents, corpus)
     pieces: list[tuple[int, int, int, int, int]] = []
     todo = sum(map(len, documents))
     sequence, offset, room = 0, 0, _room(todo, window)
@@ -155,14 +188,21 @@ def packed_sequences(docs: DataFrame, rank_file: str, window: int = 2048, end_id
     """
     end = np.array([end_id], _ID).tobytes()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Tokenizer(rank_file).encode
+        for batch in batches:
+            for part in (batch.slice(at, 1_000) for at in range(0, batch.num_rows, 1_000)):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([encode(x or "") + end for x in part.column(1).to_pylist()], pa.binary())],
+                    ["doc_id", "ids"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40  # no two tasks share a number
         for shard in (batch.slice(at, shard_documents) for batch in batches
                       for at in range(0, batch.num_rows, shard_documents)):
-            texts = [encode(x or "") + end for x in shard.column(1).to_pylist()]
+            texts = shard.column(1).to_pylist()
             ids = [np.frombuffer(x, _ID) for x in texts]
-            document, start, length, number, offset = (np.array(x, np.int64) for x in zip(*pack(ids, window)))
+            document, start, length, number, offset = (np.array(x, np.int64) for x in zip(*pack(ids, window, corpus)))
             yield pa.RecordBatch.from_arrays(
                 [shard.column(0).take(pa.array(document)), pa.array(start), pa.array(length),
                  pa.array([texts[d][4 * s:4 * (s + n)] for d, s, n in zip(document, start, length)], pa.binary()),
@@ -172,5 +212,8 @@ def packed_sequences(docs: DataFrame, rank_file: str, window: int = 2048, end_id
             sequence += int(number[-1]) + 1
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select(docs["doc_id"], docs["text"].cast("string")).mapInArrow(
+    encoded = stored(docs.select(docs["doc_id"], docs["text"].cast("string")).mapInArrow(
+        tokenise, f"doc_id {kind}, ids binary"))
+    corpus = corpus_of(encoded)
+    return encoded.mapInArrow(
         run, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -124,6 +124,17 @@ def test_tokens_of_many_documents_make_neighbours(spark):
     assert len(topics) == 9 and all(len(x) == 1 for x in topics)
 
 
+def test_rare_tokens_are_told_by_all_documents(spark):
+    # Made up: the seed shares one word with each of the next two; the first of these words is common elsewhere.
+    seed, common, rare = "c " * 13 + "a b", "d " * 14 + "a", "e " * 14 + "b"
+    in_one_task = lambda found: spark.createDataFrame(spark.sparkContext.parallelize(found, 1), "doc_id long, text string")
+    here = in_one_task([(0, seed), (1, common), (2, rare), (3, "f " * 14 + "f")])
+    there = in_one_task([(n, "g " * 14 + "a") for n in range(4, 24)])
+    got = packed_sequences(here.union(there), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", window=32).collect()
+    together = {x.sequence_id for x in got if x.doc_id == 0}
+    assert {x.doc_id for x in got if x.sequence_id in together} == {0, 2}
+
+
 def test_token_counts_match_plain_segmentation(table, docs):
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     scores = piece_scores(model)
