@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.llm.byte_shards import byte_shards
+from dealscope.llm.hash_trees import digest, hash_trees, root_from, row_digest, siblings
 from dealscope.llm.jaccard_join import near_duplicates
 from dealscope.llm.passage_quality import fit_quality, held_out, quality_score
 from dealscope.llm.repeated_passages import without_repeats
@@ -107,3 +109,20 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors with the highest inner product for every twentieth vector."""
     return sliced_search(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, tried out: every fifth document is checked with its text in lower case.
+
+    `verified` must then be false for the documents whose text changed, and true for all others.
+    """
+    docs = _table(spark, data_dir, "documents")
+    values = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    rows = docs.select("doc_id", "source", row_digest(*values.values()).alias("leaf"),
+                       F.when(changed, row_digest(*(values | {"text": lower}).values())).alias("altered"))
+    folded = root_from(F.coalesce("row.altered", "row.leaf"), F.col("path"))
+    return hash_trees(rows, "source", "doc_id", "leaf").select(
+        "row.doc_id", "row.leaf", "subroot", "root", digest(siblings(F.col("path"))).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -74,6 +76,16 @@ def stored(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and written as a Parquet table in the shared checkpoint folder.
+
+    Only one copy takes up disk, and it is compressed.  The table stays until it is expired there.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
