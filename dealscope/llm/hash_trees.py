@@ -103,23 +103,27 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
                                  F.struct("block").alias("row"))
 
 
+def _digests(level: Column, first: Column, number: Column) -> Column:
+    """Some neighbouring digests of a level; bytes are cut, as finding a string's n-th character takes a scan."""
+    return level.cast("binary").substr(first * WIDTH + 1, number * WIDTH).cast("string")
+
+
 def _parents(level: Column) -> Column:
     """The next level of a block: the hash of every 16 digests, side by side."""
-    run = FANOUT * WIDTH
-    starts = F.sequence(F.lit(1), F.length(level), F.lit(run))
-    return F.array_join(F.transform(starts, lambda at: digest(level.substr(at, F.lit(run)))), "")
+    starts = F.sequence(F.lit(0), F.floor(F.octet_length(level) / WIDTH).cast("int") - 1, F.lit(FANOUT))
+    return F.array_join(F.transform(starts, lambda at: digest(_digests(level, at, F.lit(FANOUT)))), "")
 
 
 def _beside(level: Column, place: Column) -> Column:
     """The digests before and after a place in its run of 16."""
     nth = place % FANOUT
-    return F.struct(level.substr((place - nth) * WIDTH + 1, nth * WIDTH).alias("before"),
-                    level.substr(place * WIDTH + WIDTH + 1, (FANOUT - 1 - nth) * WIDTH).alias("after"))
+    return F.struct(_digests(level, place - nth, nth).alias("before"),
+                    _digests(level, place + 1, FANOUT - 1 - nth).alias("after"))
 
 
 def _descend(levels: list[DataFrame], above: DataFrame) -> DataFrame:
     """The path of every node of the first table, given what is known of each tree: tree, known, path."""
-    above = above.withColumn("block", F.lit(0).cast("long"))
+    above, key = above.withColumn("block", F.lit(0).cast("long")), ["tree", "block"]
     none = F.array().cast(_PATH)
     for blocks in reversed(levels):
         def node(own: Column, place: Column) -> Column:
@@ -127,7 +131,9 @@ def _descend(levels: list[DataFrame], above: DataFrame) -> DataFrame:
             high = F.when(F.col("size") > FANOUT, F.array(_beside(F.col("high"), F.floor(place / FANOUT).cast("int")))).otherwise(none)
             return F.struct(own["row"].alias("row"), F.concat(low, high, F.col("path")).alias("path"))
 
-        found = blocks.join(above, ["tree", "block"]).select(
+        # A block gives 256 long rows, so a fixed number of tasks shares the blocks, small as they are.
+        tasks = partitions(blocks)
+        found = blocks.repartition(tasks, *key).join(above.repartition(tasks, *key).hint("merge"), key).select(
             "tree", "known", F.explode(F.transform("nodes", node)).alias("node")).select("tree", "known", "node.row", "node.path")
         if blocks is not levels[0]:
             above = found.select("tree", "known", "path", "row.block")

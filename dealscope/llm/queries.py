@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from dealscope.llm.byte_shards import byte_shards
 from dealscope.llm.hash_trees import digest, hash_trees, root_from, row_digest, siblings
 from dealscope.llm.jaccard_join import near_duplicates
+from dealscope.llm.lexical_ranking import ranked_documents
+from dealscope.llm.near_vectors import near_vectors
 from dealscope.llm.passage_quality import fit_quality, held_out, quality_score
 from dealscope.llm.repeated_passages import without_repeats
 from dealscope.llm.retrieval_packing import packed_sequences
@@ -126,3 +128,13 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_trees(rows, "source", "doc_id", "leaf").select(
         "row.doc_id", "row.leaf", "subroot", "root", digest(siblings(F.col("path"))).alias("proof_sha256"),
         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def distinct_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more, and which one of each group to keep."""
+    return near_vectors(_table(spark, data_dir, "embeddings"), 0.9)
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 20)
