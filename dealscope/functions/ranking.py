@@ -114,3 +114,24 @@ def with_predecessor(df: DataFrame, key: str, order: list[str], cols: list[str],
     j = ranged.join(F.broadcast(carried), "_b").withColumn("_before", F.coalesce(before, "_carried"))
     same = F.col("_before._key").eqNullSafe(F.col(key))
     return j.select(*df.columns, *[F.when(same, F.col(f"_before.{c}")).alias(prefix + c) for c in cols])
+
+
+def last_before(df: DataFrame, key: str, order: list[str], value: str, out: str, buckets: int | None = None) -> DataFrame:
+    """Each row with the latest non-null `value` among the earlier rows of its key (null if there is none).
+
+    An as-of join once both sides are united: rows with a value are what the others look up.  Rows are dealt
+    into ordered buckets, and what a key has in earlier buckets is carried on, so a key holding a large share of the
+    rows is spread over many tasks.  `order` must make rows of a key unique.
+    """
+    ranged = in_buckets(df, [F.col(key), *map(F.col, order)], buckets)
+    # Only the first and the last key of a bucket can go on in another one.
+    ends = ranged.groupBy("_b").agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
+    last = F.max_by(F.when(F.col(value).isNotNull(), F.struct(value)), F.when(F.col(value).isNotNull(), F.struct(*order)))
+    along = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.join(F.broadcast(ends), "_b").where((F.col(key) == F.col("_low")) | (F.col(key) == F.col("_high")))
+               .groupBy("_b", key).agg(last.alias("_last"))
+               .select("_b", key, F.last("_last", ignorenulls=True).over(along).alias("_carried")))
+    inside = Window.partitionBy("_b", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("_own", F.last(value, ignorenulls=True).over(inside))
+            .join(F.broadcast(carried), ["_b", key], "left")
+            .select(*df.columns, F.coalesce("_own", f"_carried.{value}").alias(out)))

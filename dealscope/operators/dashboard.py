@@ -77,13 +77,9 @@ def _change_pct(cur, pri):
 
 
 def _mean_change_pct(s1, v1, s0, v0):
-    """Percent change of the mean s1/v1 against s0/v0 (sums in cents), to one decimal.
-
-    The means are compared with ten decimals, so the numbers don't grow with the counts.
-    """
-    mean = lambda s, v: (s.cast("decimal(27,0)") / v.cast("decimal(18,0)")).cast("decimal(27,10)")
-    change = F.round((mean(s1, v1) - mean(s0, v0)).cast("double") / F.abs(mean(s0, v0)).cast("double") * F.signum(s0) * 100, 6)
-    return F.when((v1 > 0) & (v0 > 0) & (s0 != 0), F.round(change.cast("decimal(28,6)"), 1))
+    """Percent change of the mean s1/v1 against s0/v0 (sums in cents), rounded once from exact numbers."""
+    change = s1 * v0 - s0 * v1
+    return F.when((v1 > 0) & (v0 > 0) & (s0 != 0), round_div(change * 100, s0 * v1, 1))
 
 
 def _compare(cards: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
@@ -200,17 +196,14 @@ def top_regions_with_others(m: SalesModel, period: Period = (2025, "FY"), n: int
     by_region = (per_client.join(m.accounts.select("client_id", "region"), "client_id")
                  .groupBy("region")
                  .agg(F.sum("revenue").cast(SUM_MONEY).alias("revenue"), F.sum("deals").alias("deals")))
-    rank = F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("region").asc()))
-    ranked = (by_region.where(F.col("region").isNotNull()).withColumn("_rank", rank)
-              .unionByName(by_region.where(F.col("region").isNull())
-                           .withColumn("_rank", F.lit(None).cast("int"))))
-    top = ranked.where(F.col("_rank") <= n).select(
-        F.col("_rank").cast("int").alias("position"), "region", "revenue")
-    others = (ranked.where(F.col("_rank").isNull() | (F.col("_rank") > n))
-              .agg(F.sum("revenue").cast(SUM_MONEY).alias("revenue"), F.sum("deals").alias("deals"))
-              .where(F.col("deals") > 0)
-              .select(F.lit(n + 1).cast("int").alias("position"), F.lit("Others").alias("region"),
-                      "revenue"))
+    order = (F.col("revenue").desc(), F.col("region"))
+    best = by_region.where(F.col("region").isNotNull()).orderBy(*order).limit(n)
+    top = best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "region", "revenue")  # n rows
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("revenue", "deals")]
+    rest = by_region.agg(*sums).alias("every").crossJoin(F.broadcast(best.agg(*sums).alias("best")))  # one row each
+    others = rest.where("every.deals > best.deals").select(
+        F.lit(n + 1).alias("position"), F.lit("Others").alias("region"),
+        (F.col("every.revenue") - F.col("best.revenue")).cast(SUM_MONEY).alias("revenue"))
     out = top.unionByName(others)
     biggest = F.max("revenue").over(Window.partitionBy())
     return (out.select("position", "region", "revenue",
@@ -294,11 +287,18 @@ def monthly_kpi_snapshot(m: SalesModel) -> DataFrame:
            .groupBy(month_start("created_at").alias("month")).agg(F.count(F.lit(1)).alias("new_clients")))
     churn = (churn_dates(m).groupBy(month_start("churn_date").alias("month"))
              .agg(F.count(F.lit(1)).alias("churned")))
-    span = (facts.select("month").unionByName(new.select("month"))
-            .agg(F.min("month").alias("lo"), F.max("month").alias("hi")))
+    return kpi_rows(facts.join(new, "month", "full_outer").join(churn, "month", "full_outer"))
+
+
+def kpi_rows(months: DataFrame) -> DataFrame:
+    """The monthly_kpis rows from the figures of each month, empty months between the first and the last included.
+
+    Figures: won_sum, valued (won deals with a value), won, lost, new_clients and churned; null counts as 0.
+    """
+    span = months.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     spine = span.where(F.col("lo").isNotNull()).select(
         F.explode(spine_between(F.col("lo"), F.col("hi"))).alias("month"))
-    j = spine.join(facts, "month", "left").join(new, "month", "left").join(churn, "month", "left")
+    j = spine.join(months, "month", "left")
     return j.select(
         (F.year("month") * 100 + F.month("month")).cast("long").alias("kpi_id"),
         F.col("month").alias("month_year"),

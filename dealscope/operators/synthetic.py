@@ -34,16 +34,20 @@ def _unit(seed: int, field: str) -> "F.Column":
 def generate_sample_deals(spark: SparkSession, m: SalesModel, n: int = 300, seed: int = 42,
                           start: dt.date = dt.date(2024, 1, 1),
                           end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
-    """n flat deal records (ids 1..n) with uniform client, program, rep and close date."""
+    """n flat deal records (ids 1..n) with uniform client, program, rep and close date.
+
+    Reps without a name are never drawn, as a flat record has nothing else to tell them by.
+    """
+    named = m.reps.where(F.col("full_name").isNotNull())
     acc = dense_index(m.accounts.select("client_id", "client_name", "industry", "region", "state"),
                       "client_id", "a_idx")
     prog = dense_index(m.programs.where(F.col("base_price").isNotNull())
                        .select("program_id", "program_name", "base_price"), "program_id", "p_idx")
-    reps = dense_index(m.reps.select("rep_id", "full_name"), "rep_id", "r_idx")
+    reps = dense_index(named.select("rep_id", "full_name"), "rep_id", "r_idx")
     sizes = (m.accounts.agg(F.count(F.lit(1)).alias("na"))
              .crossJoin(m.programs.where(F.col("base_price").isNotNull())
                         .agg(F.count(F.lit(1)).alias("np")))
-             .crossJoin(m.reps.agg(F.count(F.lit(1)).alias("nr"))))
+             .crossJoin(named.agg(F.count(F.lit(1)).alias("nr"))))
     days = (end - start).days + 1
     ids = spark.range(1, n + 1).withColumnRenamed("id", "deal_id").crossJoin(F.broadcast(sizes))
     u = _unit(seed, "stage")

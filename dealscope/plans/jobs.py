@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.model import load_model, read_table
-from dealscope.operators import dashboard, feed, kpis, learn, quality, report, synthetic
+from dealscope.operators import dashboard, feed, kpis, learn, quality, report, synthetic, timelines
 from dealscope.sources import tables
 
 AS_OF = dt.date(2025, 10, 31)
@@ -299,3 +299,18 @@ def rep_quota_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 def program_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which programs clients hold together."""
     return kpis.program_cross_sell(load_model(spark, data_dir))
+
+
+def funnel_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stages that the deals created in September 2025 reached within 90 days, and where others were lost."""
+    return timelines.funnel_from_history(*(read_table(spark, data_dir, t) for t in ("deals", "deal_updates")))
+
+
+def repeat_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deal with the client's latest win before it."""
+    return timelines.repeat_business(read_table(spark, data_dir, "deals"))
+
+
+def peak_open_deals_by_rep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most deals each rep had open at once, and how many are open on the reporting date."""
+    return timelines.peak_open_deals_by_rep(read_table(spark, data_dir, "deals"), AS_OF)

@@ -22,7 +22,7 @@ from dealscope.functions.periods import Period, period_bounds
 from dealscope.model import (
     ACCOUNTS, BASE_TABLES, DEALS, FLAT_EXPORT, MONTHLY_KPIS, SalesModel, load_model, read_table,
 )
-from dealscope.operators import dashboard, feed, flat, learn, quality, report
+from dealscope.operators import dashboard, feed, flat, kpi_changes, learn, quality, reach, report
 from dealscope.sources.csv import CSV_OPTIONS, read_csv, write_options
 from dealscope.sources.store import TableStore
 from dealscope.sources.tables import create_tables, read_checked
@@ -153,36 +153,34 @@ def monthly_kpi_snapshot(spark: SparkSession, data_dir: str,
     return store.read("monthly_kpis", MONTHLY_KPIS)
 
 
-def upsert_by_key(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
-    """`stored` brought up to `fresh` by key: changed rows replaced, new rows added,
-    rows missing from `fresh` removed, unchanged rows kept as stored."""
-    cols = [c for c in fresh.columns if c != key]
-    s = stored.select(key, F.struct(*cols).alias("_s"))
-    f = fresh.select(key, F.struct(*cols).alias("_f"))
-    j = s.join(f, key, "full_outer").where(F.col("_f").isNotNull())
-    same = F.col("_s").isNotNull() & F.col("_s").eqNullSafe(F.col("_f"))
-    row = F.when(same, F.col("_s")).otherwise(F.col("_f"))
-    return j.select(key, row.alias("_r")).select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+def _files(*tables: DataFrame) -> str:
+    """A digest of the files behind some tables, which changes when any of them is written again."""
+    about = [t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct() for t in tables]
+    return str(reduce(DataFrame.union, about).agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
 
 
 def incremental_monthly_kpis(spark: SparkSession, data_dir: str,
                              store: TableStore | None = None) -> DataFrame:
     """Keep the stored monthly_kpis table current after the change feed.
 
-    The table is first built from the snapshot when it does not exist.  The
-    feed is merged into deals, the months are recomputed, and only months
-    whose figures change (or that enter or leave the range) differ in the
-    committed version; a rerun commits an equal table.
+    Figures are kept as a stored state to which only new edits are applied (see `kpi_changes`), so a run costs
+    what the edits touch.  The state is built once for the deals and accounts at hand, and again when their files
+    change.  A rerun finds no new edits and stores an equal table, also after a run that broke off.
     """
     store = store or TableStore.for_data(spark, data_dir)
-    m = load_model(spark, data_dir)
-    stored = store.read("monthly_kpis", MONTHLY_KPIS)
-    if stored is None:
-        store.write(dashboard.monthly_kpi_snapshot(m), "monthly_kpis")
-        stored = store.read("monthly_kpis", MONTHLY_KPIS)
-    merged = feed.merge_deal_updates(m.deals, read_table(spark, data_dir, "deal_updates"))
-    fresh = dashboard.monthly_kpi_snapshot(m.with_deals(merged))
-    store.write(upsert_by_key(stored, fresh, "kpi_id"), "monthly_kpis")
+    deals, accounts = (read_table(spark, data_dir, t) for t in ("deals", "accounts"))
+    name = f"monthly_kpi_state/{_files(deals, accounts)}"
+
+    def stored_state() -> kpi_changes.State:
+        return {part: store.read(name, part=part) for part in ("months", "closes", "edits")}
+
+    if store.current_path(name) is None:
+        store.write_set(name, kpi_changes.initial_state(deals, accounts))
+    state = stored_state()
+    newer = kpi_changes.newer_edits(read_table(spark, data_dir, "deal_updates"), state)
+    if not newer.isEmpty():
+        store.write_set(name, kpi_changes.changed_state(state, newer, deals, accounts))
+    store.write(dashboard.kpi_rows(kpi_changes.months_in_use(stored_state())), "monthly_kpis")
     return store.read("monthly_kpis", MONTHLY_KPIS)
 
 
@@ -387,3 +385,18 @@ def win_propensity_scores(spark: SparkSession, data_dir: str,
     model.save(f"{store.root}/models/win_propensity/{_run_tag()}")
     store.write(scores, "win_propensity_scores")
     return store.read("win_propensity_scores")
+
+
+def client_reach_cube(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store won deals, revenue and distinct clients for every combination of program, region and quarter."""
+    store = store or TableStore.for_data(spark, data_dir)
+    store.write(reach.client_reach_cube(load_model(spark, data_dir)), "client_reach_cube")
+    return store.read("client_reach_cube")
+
+
+def clients_in_any_period(spark: SparkSession, data_dir: str, spans: tuple[reach.Span, ...] = reach.SPANS,
+                          store: TableStore | None = None) -> DataFrame:
+    """Store a summary of each month's winning clients, and answer spans of months from the summaries."""
+    store = store or TableStore.for_data(spark, data_dir)
+    store.write(reach.monthly_clients(read_table(spark, data_dir, "deals")), "monthly_clients")
+    return reach.clients_in_spans(store.read("monthly_clients"), spans)

@@ -1,10 +1,12 @@
 """Operators on the hand-built edge model, with expected rows worked out by hand."""
 
+import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
-from dealscope.operators import dashboard, kpis, report
+from dealscope.operators import dashboard, kpis, report, synthetic
 from tests.fixtures import AS_OF, edge_model
 
 M = Decimal
@@ -58,7 +60,6 @@ def test_deals_by_stage_order_puts_unlisted_stages_first(m):
 
 def test_executive_kpis_counts_null_values_as_deals(m):
     assert rows(report.executive_kpis(m, AS_OF)) == [(M("3622.50"), 5, 724.5)]
-    import datetime as dt
     assert rows(report.executive_kpis(m, dt.date(2030, 1, 1))) == [(M("0.00"), 0, 0.0)]
 
 
@@ -132,3 +133,22 @@ def test_recent_deals_skip_orphans_among_the_latest(m):
     with_orphans = m.with_deals(m.deals.unionByName(orphans))
     for n in (3, 5, 20):
         assert [r.deal_id for r in joined_recent(with_orphans, n).collect()] == full[:n]
+
+
+def test_cards_of_overlapping_and_empty_periods(m):
+    assert rows(dashboard.kpi_cards(m, [(2023, "FY"), (2024, "Q1"), (2024, "H1"), (2030, "Q1")])) == [
+        ("2023-FY", M("1000.00"), 1, 1000.0, M("100.0")), ("2024-Q1", M("1122.50"), 3, 561.25, M("66.7")),
+        ("2024-H1", M("3122.50"), 3, 3122.5 / 3, M("80.0")), ("2030-Q1", M("0.00"), 3, None, None)]
+
+
+def test_mean_deal_changes_are_rounded_once(spark, m):
+    deal = lambda value, day: (1, 1, 1, 1, M(value), "Closed Won", day, day, None)
+    data = [deal("10000000.00", dt.date(2024, 1, 5)), deal("11224999.97", dt.date(2024, 4, 5))]  # 12.2499997 %
+    deltas = dashboard.kpi_deltas(m.with_deals(spark.createDataFrame(data, m.deals.schema)), (2024, "Q2"))
+    assert {r.metric: r.delta for r in deltas.collect()}["avg_deal"] == 12.2
+
+
+def test_generated_deals_have_a_named_rep(spark, m):
+    nameless = spark.createDataFrame([(n, None, None, None, None) for n in range(10, 60)], m.reps.schema)
+    deals = synthetic.generate_sample_deals(spark, replace(m, reps=m.reps.union(nameless)), 200)
+    assert deals.count() == 200 and deals.where("rep is null").count() == 0
