@@ -6,14 +6,16 @@ best first, and they fill the sequence greedily.  The document that reaches the
 cut there, and its rest opens the next sequence.  What is left when a shard has no more documents is
 cut at powers of two, which need no padding.
 
-How rare a token is, and how long a document usually is, is counted over all documents.  Neighbours are
-looked for in the seed's own shard only, which is a run of documents in one task.
+Shards are made by content, not by where documents were stored, so neighbours are found in the whole
+corpus.  Each document's BM25 weights are projected onto a few dimensions and assigned to one of the centroids of a
+spherical k-means; within a cell, documents stand in the order of one of their rarest shared tokens, which
+brings copies together.  Shards are runs of that order.  How rare a token is, and how long a document usually is, is
+counted over all documents.
 """
 
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -24,12 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.llm.shared import stored
+from dealscope.llm.near_vectors import centroids
+from dealscope.llm.shared import partitions, written
 
 #: How the byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-_ODD_SPACE = re.compile(r"\s ")
 _ID = np.dtype("<u4")
+#: Dimensions in which documents are compared to make shards, and how many of a document's rarest tokens choose its key there.
+_DIMENSIONS, _RARE, _LAST = 64, 16, np.uint64(2 ** 63 - 1)
 #: Tokens that the vocabulary reserves; a text that spells one gets its id.
 RESERVED = {"<|endoftext|>": 50256}
 
@@ -43,47 +47,25 @@ def _encoding(rank_file: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=RESERVED)
 
 
-class Tokenizer(dict):
-    """Token ids of whole texts, as little-endian 32-bit integers.
-
-    No token crosses a space that follows a visible character, so texts are cut there and the ids of
-    each piece are remembered, up to a fixed number of pieces.
-    """
-
-    def __init__(self, rank_file: str, most: int = 200_000):
-        super().__init__()
-        self.most = most
-        self.encoder = _encoding(rank_file)
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self[piece] = self.whole(" " + piece)
-        return ids
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.encoder.encode(text, allowed_special="all"), _ID).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if text[:1].isspace() or _ODD_SPACE.search(text):
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
-
-
 class Corpus(NamedTuple):
     """What BM25 needs to know of all documents: each token's weight by rarity, and the mean length."""
 
     idf: np.ndarray
     mean_size: float
+    shared: np.ndarray
+    documents: int
+
+    def weight(self, tokens: np.ndarray, count: np.ndarray, size: np.ndarray | int, k1: float = 1.2, b: float = 0.75) -> np.ndarray:
+        """BM25 weight of tokens that occur `count` times in documents of these sizes."""
+        return self.idf[tokens] * count * (k1 + 1) / (count + k1 * (1 - b + b * size / self.mean_size))
 
 
-def corpus_of(encoded: DataFrame) -> Corpus:
+def corpus_of(encoded: DataFrame, kind: np.dtype) -> Corpus:
     """Counts over all documents' `ids`; one row per token of the vocabulary goes to the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, size, df = 0, 0, np.zeros(0, np.int64)
         for batch in batches:
-            for ids in (np.frombuffer(x, _ID) for x in batch.column(0).to_pylist()):
+            for ids in (np.frombuffer(x, kind) for x in batch.column(0).to_pylist()):
                 documents, size = documents + 1, size + len(ids)
                 tokens = np.unique(ids)
                 if tokens[-1] >= len(df):
@@ -98,13 +80,56 @@ def corpus_of(encoded: DataFrame) -> Corpus:
     documents, size = counts.pop(-2, 0), counts.pop(-1, 0)
     df = np.zeros(max(counts, default=-1) + 1)
     df[list(counts)] = list(counts.values())
-    return Corpus(np.log1p((documents - df + 0.5) / (df + 0.5)), size / max(1, documents))
+    return Corpus(np.log1p((documents - df + 0.5) / (df + 0.5)), size / max(1, documents), df > 1, documents)
+
+
+class Topics(NamedTuple):
+    """Where a document stands in the order by content."""
+
+    corpus: Corpus
+    centers: np.ndarray
+
+    def place(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each document's cell, and a key that documents with the same rare tokens are likely to share."""
+        vectors, keys = np.zeros((len(documents), _DIMENSIONS)), np.zeros(len(documents), np.int64)
+        spread = _directions(len(self.corpus.idf))
+        order = (np.arange(len(self.corpus.idf), dtype=np.uint64) + 1) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(1)
+        for n, ids in enumerate(documents):
+            tokens, count = np.unique(ids, return_counts=True)
+            vectors[n] = self.corpus.weight(tokens, count, len(ids)) @ spread[tokens]
+            tokens = tokens[self.corpus.shared[tokens]]
+            rare = tokens[np.argsort(-self.corpus.idf[tokens], kind="stable")[:_RARE]]
+            keys[n] = order[rare].min(initial=_LAST)
+        length = np.linalg.norm(vectors, axis=1, keepdims=True)
+        vectors /= np.where(length > 0, length, 1)
+        return (vectors @ self.centers.T).argmax(axis=1) if len(self.centers) else vectors, keys
+
+
+@cache
+def _directions(tokens: int) -> np.ndarray:
+    """A fixed random direction for each token."""
+    return np.random.default_rng(0).standard_normal((tokens, _DIMENSIONS), np.float32)
+
+
+def topics_of(encoded: DataFrame, corpus: Corpus, kind: np.dtype, shard_documents: int, most_cells: int = 1_024,
+              sample: int = 32) -> Topics:
+    """Centroids from about `sample` documents for each cell; there is a cell for every shard, up to `most_cells`."""
+    cells = min(most_cells, -(-corpus.documents // shard_documents))
+    asked = encoded.where(F.pmod(F.xxhash64("ids"), F.lit(max(1, corpus.documents))) < sample * cells)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, _ = Topics(corpus, np.empty((0, _DIMENSIONS))).place([np.frombuffer(x, kind) for x in batch.column(0).to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(found.tolist(), pa.list_(pa.float64()))], ["vector"])
+
+    vectors = asked.select("ids").distinct().mapInArrow(project, "vector array<double>").toArrow()["vector"].to_pylist()
+    return Topics(corpus, centroids(np.array(vectors).reshape(-1, _DIMENSIONS), cells))
 
 
 class Neighbours:
     """BM25 index of a shard: for every token the documents that hold it, with their weights."""
 
-    def __init__(self, documents: list[np.ndarray], corpus: Corpus, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus):
         n = len(documents)
         sizes = np.array([len(x) for x in documents])
         pairs, count = np.unique(np.concatenate(documents).astype(np.int64) * n + np.repeat(np.arange(n), sizes),
@@ -112,8 +137,7 @@ class Neighbours:
         tokens = pairs // n
         df = np.bincount(tokens)
         owner = pairs % n
-        norm = k1 * (1 - b + b * sizes / corpus.mean_size)
-        weight = corpus.idf[tokens] * count * (k1 + 1) / (count + norm[owner])
+        weight = corpus.weight(tokens, count, sizes[owner])
         # Tokens of many documents have a row of weights each, which is faster to add up than a list.
         often = 10 * df > n
         self.row = np.where(often, np.cumsum(often) - 1, -1)
@@ -186,34 +210,43 @@ def packed_sequences(docs: DataFrame, rank_file: str, window: int = 2048, end_id
     of two at a shard's end.  A null or empty text is its closing id alone; repeated rows are packed
     each; an empty table gives no rows.  `window` must be a power of two.
     """
-    end = np.array([end_id], _ID).tobytes()
+    largest = max(_encoding(rank_file).max_token_value, end_id)
+    kind = np.dtype("<u2" if largest < 65_536 else _ID)  # stored ids take up as little room as they can
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Tokenizer(rank_file).encode
-        for batch in batches:
-            for part in (batch.slice(at, 1_000) for at in range(0, batch.num_rows, 1_000)):
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([encode(x or "") + end for x in part.column(1).to_pylist()], pa.binary())],
-                    ["doc_id", "ids"])
+        encoding, end = _encoding(rank_file), np.array([end_id], kind).tobytes()
+        encode = lambda text: encoding.encode_to_numpy(text or "", allowed_special="all").astype(kind).tobytes() + end
+        for part in _parts(batches, 500):
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(encode, part.column(1).to_pylist()), pa.binary())],
+                                             ["doc_id", "ids"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, 500):
+            cell, key = topics.place([np.frombuffer(x, kind) for x in part.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cell), pa.array(key)], ["doc_id", "ids", "cell", "key"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40  # no two tasks share a number
-        for shard in (batch.slice(at, shard_documents) for batch in batches
-                      for at in range(0, batch.num_rows, shard_documents)):
-            texts = shard.column(1).to_pylist()
-            ids = [np.frombuffer(x, _ID) for x in texts]
+        for shard in _parts(batches, shard_documents):
+            ids = [np.frombuffer(x, kind) for x in shard.column(1).to_pylist()]
             document, start, length, number, offset = (np.array(x, np.int64) for x in zip(*pack(ids, window, corpus)))
             yield pa.RecordBatch.from_arrays(
                 [shard.column(0).take(pa.array(document)), pa.array(start), pa.array(length),
-                 pa.array([texts[d][4 * s:4 * (s + n)] for d, s, n in zip(document, start, length)], pa.binary()),
+                 pa.array([ids[d][s:s + n].astype(_ID).tobytes() for d, s, n in zip(document, start, length)], pa.binary()),
                  pa.array(np.array([len(x) for x in ids], np.int64)[document]), pa.array(number + sequence),
                  pa.array(offset)],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
             sequence += int(number[-1]) + 1
 
-    kind = dict(docs.dtypes)["doc_id"]
-    encoded = stored(docs.select(docs["doc_id"], docs["text"].cast("string")).mapInArrow(
-        tokenise, f"doc_id {kind}, ids binary"))
-    corpus = corpus_of(encoded)
-    return encoded.mapInArrow(
-        run, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    id_kind = dict(docs.dtypes)["doc_id"]
+    encoded = written(docs.select(docs["doc_id"], docs["text"].cast("string")).mapInArrow(tokenise, f"doc_id {id_kind}, ids binary"))
+    corpus = corpus_of(encoded, kind)
+    topics = topics_of(encoded, corpus, kind, shard_documents)
+    placed = encoded.mapInArrow(place, f"doc_id {id_kind}, ids binary, cell long, key long")
+    order, tasks = ["cell", "key", "doc_id"], min(partitions(docs), max(1, corpus.documents // shard_documents))
+    return placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(
+        run, f"doc_id {id_kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+
+
+def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))

@@ -108,13 +108,13 @@ def test_sequences_hold_every_token_once(table, docs):
     assert all(n <= 256 and n & (n - 1) == 0 for n in sequences.values())
 
 
-def topics_by_sequence(spark, partitions):
+def topics_by_sequence(spark, partitions, **options):
     """The topics in each sequence of 36 made-up documents: twelve on each of three topics, in turns."""
     draw = random.Random(1)
     texts = [" ".join(draw.choice(("abcdefgh", "ijklmnop", "qrstuvwx")[n % 3]) for _ in range(15)) for n in range(36)]
     table = spark.createDataFrame(spark.sparkContext.parallelize([*enumerate(texts)], partitions), "doc_id long, text string")
     found = {}
-    for x in packed_sequences(table, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", window=64).collect():
+    for x in packed_sequences(table, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", window=64, **options).collect():
         found.setdefault(x.sequence_id, set()).add(x.doc_id % 3)
     return list(found.values())
 
@@ -124,6 +124,12 @@ def test_tokens_of_many_documents_make_neighbours(spark):
     assert len(topics) == 9 and all(len(x) == 1 for x in topics)
 
 
+def test_neighbours_are_found_wherever_they_are_stored(spark):
+    # Every partition starts with documents on all three topics; shards hold twelve documents, so one topic each.
+    topics = topics_by_sequence(spark, 6, shard_documents=12)
+    assert sum(len(x) == 1 for x in topics) >= 8
+
+
 def test_rare_tokens_are_told_by_all_documents(spark):
     # Made up: the seed shares one word with each of the next two; the first of these words is common elsewhere.
     seed, common, rare = "c " * 13 + "a b", "d " * 14 + "a", "e " * 14 + "b"
