@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.model import load_model, read_table
-from dealscope.operators import dashboard, feed, kpis, learn, quality, report, synthetic, timelines
+from dealscope.operators import dashboard, feed, kpis, learn, movements, quality, report, synthetic, timelines
 from dealscope.sources import tables
 
 AS_OF = dt.date(2025, 10, 31)
@@ -314,3 +314,13 @@ def repeat_business(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_open_deals_by_rep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most deals each rep had open at once, and how many are open on the reporting date."""
     return timelines.peak_open_deals_by_rep(read_table(spark, data_dir, "deals"), AS_OF)
+
+
+def open_deals_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed the value of open deals during November 2025."""
+    return movements.open_deals_bridge(*(read_table(spark, data_dir, t) for t in ("deals", "deal_updates")))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why revenue moved from 2025 Q2 to Q3."""
+    return movements.revenue_change_drivers(load_model(spark, data_dir), (2025, "Q3"))

@@ -10,7 +10,7 @@ from dealscope.plans import jobs, stored
 from dealscope.query_sql import query_sql
 from tests.compare import assert_same, duck, duck_rows, is_ordered, spark_rows
 
-STREAMED = {"stream_deal_updates", "stream_won_revenue_by_day", "stream_stage_change_counts"}
+STREAMED = {"stream_deal_updates", "stream_won_revenue_by_day", "stream_stage_change_counts", "stream_edit_bursts"}
 NAMES = [n for n in query_sql() if n not in STREAMED]
 
 
