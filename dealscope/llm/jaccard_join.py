@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from dealscope.functions.joins import skew_join
 from dealscope.llm.components import connected_components
 from dealscope.llm.corpus_counts import ask, classes, dealt, in_order
-from dealscope.llm.shared import WordHashes, partitions, rolling, stored
+from dealscope.llm.shared import WordHashes, partitions, rolling, stored, then_free
 
 #: Odd factors that shuffle hashes: with a token's frequency class, each gives one order of all tokens.
 _ORDERS = tuple(np.uint64(x) for x in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
@@ -85,7 +85,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5, block_do
     told = ask(documents, asked)
     kind = dict(docs.dtypes)["doc_id"]
     profiles = stored(documents.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInArrow(
-        profile, f"doc_id {kind}, n_shingles long, content string, first array<long>, shared binary, frequency binary"))
+        lambda table, told: then_free(profile, table, told), f"doc_id {kind}, n_shingles long, content string, first array<long>, shared binary, frequency binary"))
 
     met = profiles.where("content is not null and doc_id is not null")
     held = ["n_shingles", "first", "shared", "frequency"]
@@ -159,7 +159,7 @@ def _compared(kinds: DataFrame, near: DataFrame, kind: str, percent: int, block_
                          "links": pa.array((linked @ copies)[kept].astype(np.int64))})
 
     return dealt.groupBy("component", "low", "high").applyInArrow(
-        links, f"content string, node {kind}, parent {kind}, links long")
+        lambda table: then_free(links, table), f"content string, node {kind}, parent {kind}, links long")
 
 
 def shared_tokens(sets: list[np.ndarray]) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.near_vectors import centroids
-from dealscope.llm.shared import partitions, written
+from dealscope.llm.shared import free, partitions, written
 
 #: How the byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -249,4 +249,7 @@ def packed_sequences(docs: DataFrame, rank_file: str, window: int = 2048, end_id
 
 
 def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+        free()

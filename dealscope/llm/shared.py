@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,23 @@ def texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def free() -> None:
+    """Give memory that is no longer used back to the machine.
+
+    Worker processes stay alive between tasks, next to those of later stages, and would keep it.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some systems have it
+        trim(0)
+
+
+def then_free(run: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    """What a function makes of a group's rows; the memory it used meanwhile is given back."""
+    out = run(*tables)
+    free()
+    return out
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the cluster's shared checkpoint folder.
 
