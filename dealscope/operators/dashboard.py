@@ -78,8 +78,12 @@ def _change_pct(cur, pri):
 
 def _mean_change_pct(s1, v1, s0, v0):
     """Percent change of the mean s1/v1 against s0/v0 (sums in cents), rounded once from exact numbers."""
-    change = s1 * v0 - s0 * v1
-    return F.when((v1 > 0) & (v0 > 0) & (s0 != 0), round_div(change * 100, s0 * v1, 1))
+    whole = lambda x: x.cast("decimal(38,0)")
+    change, base = whole(s1 * v0) - whole(s0 * v1), whole(s0 * v1)
+    # Tenths of a percent, half away from zero: (2000 * |change| + |base|) / (2 * |base|) without its remainder.
+    top, bottom = whole(F.abs(change) * 2000) + F.abs(base), whole(F.abs(base) * 2)
+    tenths = (whole(top - top % bottom) / bottom).cast("decimal(28,0)") * F.signum(change).cast("int") * F.signum(base).cast("int")
+    return F.when((v1 > 0) & (v0 > 0) & (s0 != 0), (tenths / 10).cast("decimal(28,1)"))
 
 
 def _compare(cards: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
