@@ -173,11 +173,37 @@ def test_surrogates_keep_type_distinctness_and_references(spark):
         assert value in got[1][0]
 
 
+def found_names(text):
+    return [text[a:b] for a, b, kind, _ in find(text) if kind.startswith("name")]
+
+
+def test_only_names_are_taken_for_names():
+    # Sentences made up for this test.
+    assert found_names("Mr Lee visited Paris. Paris is large.") == ["Lee"]
+    assert found_names("Mrs Jones said The end. The dog ran. JONES left.") == ["Jones", "JONES"]
+    assert found_names("John Smith lives here, and Smith's dog too. Here John F. Kennedy spoke.") == [
+        "John", "Smith", "Smith", "John", "Kennedy"]
+    assert found_names("Mr Brown and Mrs van der Berg wore brown shoes. Brown is a colour.") == ["Brown", "Berg"]
+    assert found_names("Dr. Anna-Maria O'Neil met Анна Попова") == ["Anna-Maria", "O'Neil", "Анна", "Попова"]
+    assert found_names("Thomas said so. Paul The same, and the rest. Of Of, Sir, Miss") == []
+
+
+def test_a_name_has_one_surrogate_everywhere(spark):
+    # Names made up for this test.
+    texts = ["Frau Anna Berg", "Frau Anna", "Anna Berg", "Mr Berg", "Herr Peter Berg"]
+    got = rows(with_surrogates(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string"), "key").select("row.doc_id", "clean"))
+    _, anna, berg = got[0][0].split()
+    assert [got[n][0] for n in (1, 2, 3)] == [f"Frau {anna}", f"{anna} {berg}", f"Mr {berg}"]
+    assert anna.endswith("a") and got[4][0].split()[1].endswith("o") and got[4][0].endswith(berg)
+
+
 def test_numbers_side_by_side_are_told_apart():
     # Numbers made up for this test.
     text = "2353820953013749 4550997810720808; +1 555 010 1234 10.1.2.3 7 and 10 20 30 40 50 60 70"
     assert [(text[a:b], kind) for a, b, kind, _ in find(text)] == [
         ("2353820953013749", "card"), ("4550997810720808", "card"), ("+1 555 010 1234", "phone 1"), ("10.1.2.3", "ip")]
+    assert [text[a:b] for text in ("2024 4111 1111 1111 1111", "+4 9 1 5 1 2 3 4 5 6 7 8") for a, b, *_ in find(text)] == [
+        "4111 1111 1111 1111", "+4 9 1 5 1 2 3 4 5 6 7 8"]
 
 
 def test_numbers_in_brackets_are_found():
@@ -193,7 +219,7 @@ def test_colliding_surrogates_are_drawn_again(spark):
     # 3,000 made-up addresses with few possible surrogates of their form.
     values = [f"{a}{b}@x{c}.org" for a in "abcdefghij" for b in "klmnopqrst" for c in range(30)]
     table = spark.createDataFrame([(n, v) for n, v in enumerate(values)], "doc_id int, text string")
-    new = [x.clean for x in with_surrogates(table, "key", block_entities=50).collect()]
+    new = [x.clean for x in with_surrogates(table, "key").collect()]
     first = {surrogate(b"k", "email", v, 0) for v in values}
     assert len(first) < len(values) == len(set(new)) and not set(new) & set(values)
 
