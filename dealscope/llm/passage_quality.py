@@ -54,12 +54,17 @@ class AttentionModel:
     weights: dict[str, np.ndarray]
     passage_bytes: int
 
-    def forward(self, x: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    def _encoded(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each passage's code, the two factors of its attention, and the attention before it is shared out."""
         w = self.weights
-        owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(x))))
         code = np.tanh(x @ w["encode"] + w["encode0"])
         look, gate = np.tanh(code @ w["look"]), _sigmoid(code @ w["gate"])
-        raw = (look * gate) @ w["attend"]
+        return code, look, gate, (look * gate) @ w["attend"]
+
+    def forward(self, x: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+        w = self.weights
+        owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(x))))
+        code, look, gate, raw = self._encoded(x)
         raw = np.exp(raw - np.maximum.reduceat(raw, starts)[owner])
         share = raw / np.add.reduceat(raw, starts)[owner]
         mean = np.add.reduceat(share[:, None] * code, starts)
@@ -85,10 +90,26 @@ class AttentionModel:
         for end, text in enumerate(documents, 1):
             size += len(text)
             if size >= _SLICE or end == len(documents):
-                out.append(self.forward(*passages(documents[begin:end], self.passage_bytes))["score"])
+                short = end if len(text) <= _SLICE else end - 1
+                if begin < short:
+                    out.append(self.forward(*passages(documents[begin:short], self.passage_bytes))["score"])
+                if short < end:
+                    out.append(self._long_score(text))
                 begin, size = end, 0
         return np.concatenate(out)
 
+    def _long_score(self, text: bytes) -> np.ndarray:
+        """The score of one text, described piece by piece; attention sums are carried from piece to piece."""
+        step = max(1, _SLICE // self.passage_bytes) * self.passage_bytes
+        top, total, codes = -np.inf, 0.0, 0.0
+        for at in range(0, len(text), step):
+            code, _, _, raw = self._encoded(passages([text[at:at + step]], self.passage_bytes)[0])
+            before, top = top, max(top, raw.max())
+            share = np.exp(raw - top)
+            total = total * np.exp(before - top) + share.sum()
+            codes = codes * np.exp(before - top) + share @ code
+        return _sigmoid((codes / total) @ self.weights["score"] + self.weights["score0"]).reshape(1)
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))

@@ -124,26 +124,40 @@ def _match(documents: list[list[bytes]], block: BenchmarkBlock, window: int) ->
     np.add.at(change, places, 1)
     np.add.at(change, places + block.lengths[which], -1)
     hit = np.cumsum(change[:-1]) > 0
-    # Every place is followed to the end of its match, with each item that holds the window.
-    pair, rows = _spread((np.cumsum(block.n_copies) - block.n_copies)[which], block.n_copies[which])
-    which, places, starts = which[pair], places[pair], block.copies[rows]
-    reach = block.lengths[which]
-    going = np.arange(len(places))
-    while len(going):
-        left = array.words[np.minimum(places[going] + reach[going], len(array.words) - 1)]
-        right = block.words[np.minimum(starts[going] + reach[going], len(block.words) - 1)]
-        going = going[(left == right) & (left > 0)]
-        reach[going] += 1
+    reach = _reach(array.words, places, block, which)
     out: list[tuple] = [(None, (), 0, None)] * len(documents)
     owner = np.searchsorted(begins, places, side="right") - 1
     order = np.lexsort((places, -reach, owner))
+    items: dict[bytes, set] = {}  # documents with the same windows share one set
     for rows in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1) if len(order) else []:
-        n, best = owner[rows[0]], rows[0]
-        items = set().union(*(block.owners[w] for w in np.unique(which[rows])))
-        out[n] = (hit[begins[n]:begins[n] + lengths[n]], items, int(reach[best]), int(places[best] - begins[n]))
+        n, best, windows = owner[rows[0]], rows[0], np.unique(which[rows])
+        if (own := items.get(windows.tobytes())) is None:
+            own = items[windows.tobytes()] = set().union(*(block.owners[w] for w in windows))
+        out[n] = (hit[begins[n]:begins[n] + lengths[n]], own, int(reach[best]), int(places[best] - begins[n]))
     return out
 
 
+def _reach(words: np.ndarray, places: np.ndarray, block: BenchmarkBlock, which: np.ndarray, most: int = 1_000_000) -> np.ndarray:
+    """How many words match from each place on, in the item that matches furthest of those with the place's window.
+
+    At most about `most` pairs of a place and an item are followed at once, or one place's.
+    """
+    reach, copies = block.lengths[which], block.n_copies[which]
+    first, part = (np.cumsum(block.n_copies) - block.n_copies)[which], np.cumsum(copies) // most
+    for rows in np.split(np.arange(len(places)), np.flatnonzero(np.diff(part)) + 1):
+        pair, copy = _spread(first[rows], copies[rows])
+        place, start = places[rows][pair], block.copies[copy]
+        far = reach[rows][pair]
+        going = np.arange(len(far))
+        while len(going):
+            left = words[np.minimum(place[going] + far[going], len(words) - 1)]
+            right = block.words[np.minimum(start[going] + far[going], len(block.words) - 1)]
+            going = going[(left == right) & (left > 0)]
+            far[going] += 1
+        np.maximum.at(reach, rows[pair], far)
+    return reach
+
+
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of the runs start, start + 1, ... of the given sizes, each with its run's number."""
     which = np.repeat(np.arange(len(sizes)), sizes)

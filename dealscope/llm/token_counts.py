@@ -20,10 +20,15 @@ SPACE = "▁"
 
 
 class WordTrie(dict):
-    """Token count of every word seen; missing words are inserted in the trie."""
+    """Token count of every word seen; missing words are inserted in the trie.
 
-    def __init__(self, scores: dict[str, float], most_nodes: int = 2_000_000):
+    Of a longer word only the first `deepest` characters are, and its count isn't kept, so one word can't
+    fill the memory.
+    """
+
+    def __init__(self, scores: dict[str, float], most_nodes: int = 2_000_000, deepest: int = 1_000):
         super().__init__()
+        self.deepest = deepest
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
         self.unknown = min(scores.values(), default=0.0) - 10.0
@@ -39,27 +44,35 @@ class WordTrie(dict):
     def __missing__(self, word: str) -> int:
         if self.nodes > self.most_nodes:
             self.reset()
-        path, scores = [self.root], self.scores
+        path = [self.root]
         text = SPACE + word
         for end, char in enumerate(text, 1):
             node = path[-1][0].get(char)
             if node is None:
-                node = path[-1][0][char] = ({}, *self._best(path, text, end))
-                self.nodes += 1
+                node = ({}, *self._best(path, text, end))
+                if end <= self.deepest:
+                    path[-1][0][char] = node
+                    self.nodes += 1
             path.append(node)
-        count = self[word] = path[-1][2]
-        return count
+            if len(path) > self.deepest + self.longest:
+                del path[:-self.longest]
+        if len(text) <= self.deepest:
+            self[word] = path[-1][2]
+        return path[-1][2]
 
     def _best(self, path: list[tuple], text: str, end: int) -> tuple[float, int]:
-        """Score and tokens of the best way to reach `end`; of equal scores, the one with fewer tokens."""
+        """Score and tokens of the best way to reach `end`; of equal scores, the one with fewer tokens.
+
+        `path` ends with the node before `end`, so places are counted from its end.
+        """
         width = len(text[end - 1].encode("utf-8", "replace"))  # an unknown character: one token per byte
-        best, tokens = path[end - 1][1] + width * self.unknown, path[end - 1][2] + width
+        best, tokens = path[-1][1] + width * self.unknown, path[-1][2] + width
         for start in range(max(0, end - self.longest), end):
             score = self.scores.get(text[start:end])
             if score is not None:
-                score += path[start][1]
-                if score > best or (score == best and path[start][2] + 1 < tokens):
-                    best, tokens = score, path[start][2] + 1
+                score += path[start - end][1]
+                if score > best or (score == best and path[start - end][2] + 1 < tokens):
+                    best, tokens = score, path[start - end][2] + 1
         return best, tokens
 
 

@@ -35,10 +35,28 @@ def path_of(url: Column) -> Column:
 def address_of(url: Column) -> Column:
     """One spelling for addresses that sites serve as the same page.
 
-    Scheme, query, fragment, a final slash and `.html` don't count.  Null where there is no host.
+    Scheme, fragment, a final slash and `.html` don't count; the query does.  Null where there is no host.
     """
-    host = host_of(url)
-    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(/|\.html?)$", "")))
+    host, query = host_of(url), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1)
+    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(/|\.html?)$", ""), query))
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The full address that a link on the page `url` leads to; a page's own <base> isn't looked at."""
+    link = F.replace(link, F.lit("&amp;"), F.lit("&"))
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.when(link.startswith("/"), "").otherwise(F.regexp_extract(path_of(url), r"(?s)^.*/", 0))
+    path = F.concat(folder, F.regexp_extract(link, r"(?s)^[^?#]*", 0))
+    # Steps up (..) take the folder before them away; a step to the same folder (.) is nothing.
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step.isin("", "."), done).otherwise(
+        F.concat(done, F.array(step))))
+    end = F.when(path.rlike(r"(^|/)\.{0,2}$") & (F.size(steps) > 0), "/").otherwise("")
+    whole = F.concat(site, F.lit("/"), F.array_join(steps, "/"), end, F.regexp_extract(link, r"(?s)[?#].*$", 0))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+            .when(link.startswith("?"), F.concat(site, path_of(url), link))
+            .when(link.startswith("#"), url).otherwise(whole))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -47,8 +65,8 @@ def page_links(pages: DataFrame) -> DataFrame:
     tags = F.array(F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), _HREF, 1),
                    F.regexp_extract(F.regexp_extract(html, _REDIRECT, 0), _TARGET, 1))
     marked = F.lower(html).rlike(r"canonical|refresh")  # spares most pages the longer patterns
-    return pages.where(marked).select(pages["url"].alias("from_url"), F.explode(tags).alias("to_url")).where(
-        "from_url is not null and to_url != ''")
+    found = pages.where(marked).select(pages["url"].alias("from_url"), F.explode(tags).alias("link"))
+    return found.where("from_url is not null and link != ''").select("from_url", resolved(F.col("link"), F.col("from_url")).alias("to_url"))
 
 
 def judged_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:

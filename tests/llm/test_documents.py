@@ -8,10 +8,10 @@ import pytest
 
 from dealscope.llm.byte_shards import byte_shards
 from dealscope.llm.jaccard_join import near_duplicates
-from dealscope.llm.passage_quality import fit_quality, quality_score
+from dealscope.llm.passage_quality import fit, fit_quality, held_out, passages, quality_score
 from dealscope.llm.repeated_passages import without_repeats
 from dealscope.llm.retrieval_packing import packed_sequences
-from dealscope.llm.suffix_matches import benchmark_matches
+from dealscope.llm.suffix_matches import BenchmarkBlock, _match, benchmark_matches
 from dealscope.llm.surrogates import find, surrogate, with_surrogates
 from dealscope.llm.token_counts import WordTrie, piece_scores, token_counts
 from tests.llm import brute
@@ -233,7 +233,8 @@ def test_quality_is_learned_from_labels(spark):
     docs = spark.createDataFrame([*enumerate(texts), (9_000, None), (9_001, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(len(texts))] + [(None, 1), (3, None)], "doc_id long, quality int")
     got = rows(docs.select("doc_id", quality_score(fit_quality(docs, labels), docs["text"])))
-    assert np.mean([(got[n][0] >= 0.7) == (n % 2 == 0) for n in range(len(texts))]) > 0.97
+    unseen = {x.doc_id for x in docs.where(held_out(docs["doc_id"])).collect()} & set(range(len(texts)))
+    assert len(unseen) > 80 and np.mean([(got[n][0] >= 0.7) == (n % 2 == 0) for n in unseen]) > 0.97
     assert got[9_000] == got[9_001] and 0 <= got[9_000][0] <= 1
     assert fit_quality(docs, labels.where("quality = 1")) is None
 
@@ -254,3 +255,40 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted(map(tuple, near_duplicates(table).where("doc_id is not null").select("doc_id", "component_id").collect())) == [(1, 1), (1, 1), (7, 1)]
     assert {x.n_removed for x in without_repeats(table).collect()} == {50}
     assert byte_shards(table).count() == 4
+
+
+def peak_megabytes(run):
+    """What a call returns, and how much memory it took at most."""
+    import tracemalloc
+
+    tracemalloc.start()
+    try:
+        return run(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_very_long_text_is_scored_in_pieces():
+    model = fit([b"good words here. " * 40, b"BAD | !! " * 80] * 8, np.array([1, 0] * 8, np.float32), rounds=3)
+    text = b"".join(b"good words %d here. " % n if n % 7 else b"BAD | !! " for n in range(80_000))
+    whole = model.forward(*passages([text], model.passage_bytes))["score"]
+    got, memory = peak_megabytes(lambda: model.scores([b"good", text, b"", text[:900]]))
+    assert np.allclose(got[1], whole, atol=1e-5) and len(got) == 4 and memory < 100
+    assert np.allclose(got[[0, 2, 3]], model.scores([b"good", b"", text[:900]]))
+
+
+def test_a_very_long_word_is_counted_in_bounded_memory():
+    scores = {"ab": -1.0, "a": -2.0, "b": -2.5, "abab": -1.5, "\u2581": -3.0}
+    small, large = WordTrie(scores, deepest=5), WordTrie(scores, deepest=10_000)
+    for word in ("ab" * 700, "aab" * 500 + "x", "b", "ab" * 700):
+        assert small[word] == large[word]
+    count, memory = peak_megabytes(lambda: WordTrie(scores)["ab" * 100_000])
+    assert count == 50_001 and memory < 10
+
+
+def test_a_heading_of_very_many_items():
+    heading = " ".join(f"w{n}" for n in range(13))
+    block = BenchmarkBlock([(str(n), f"{heading} item{n}") for n in range(2_000)], 13)
+    documents = [f"{heading} item{n}".encode().split() for n in range(1_000)]
+    found, memory = peak_megabytes(lambda: _match(documents, block, 13))
+    assert [(len(x[1]), x[2], x[3]) for x in found] == [(2_000, 14, 0)] * 1_000 and memory < 200

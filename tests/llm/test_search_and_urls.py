@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.components import connected_components
 from dealscope.llm.sliced_search import sliced_search
-from dealscope.llm.url_rules import judged_urls, page_links
+from dealscope.llm.url_rules import judged_urls, page_links, resolved
 from tests.llm import brute
 
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"))
@@ -58,3 +58,26 @@ def test_rules_and_aliases(spark):
     assert {n: got[n][2:] for n in (4, 5, 6, 7, 8)} == {4: (None, "block"), 5: (None, "block"), 6: (None, "allow"),
                                                          7: (None, "allow"), 8: ("com/", "allow")}
     assert got[9] == got[10] == ("", "", None, "allow") and got[11] == ("plain.org", "", None, "allow")
+
+
+def test_links_are_resolved_as_browsers_do(spark):
+    from urllib.parse import urljoin
+
+    links = ["/es/1", "es/1", "./a", "../a/./b", "../../../a", "..", ".", "?id=2&amp;x=1", "x?y=/../z", "//Other.org/p", "https://o.org/", "a/"]
+    pages = ["http://x.net/a/b/c.html?q=/r/s", "http://x.net/a/"]
+    table = spark.createDataFrame([(p, k) for p in pages for k in links], "url string, link string")
+    for x in table.select("url", "link", resolved(table["link"], table["url"]).alias("got")).collect():
+        assert x.got == urljoin(x.url, x.link.replace("&amp;", "&")), x
+
+
+def test_relative_links_count_and_queries_stay_apart(spark):
+    # Pages made up for this test.
+    canonical = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame([
+        (1, "http://x.org/en/1", canonical.format("//b.net/es/1")), (2, "http://x.org/2", canonical.format("en/1")),
+        (3, "http://y.org/item?id=1", canonical.format("http://b.net/es/2")), (4, "http://y.org/item?id=2", ""),
+        (4, "http://y.org/item?id=2", ""), (5, "http://y.org/item?id=1#top", None)], "page_id int, url string, html string")
+    got = sorted((x.page_id, x.verdict) for x in judged_urls(pages, page_links(pages), RULES).collect())
+    assert got == [(1, "block"), (2, "block"), (3, "block"), (4, "allow"), (4, "allow"), (5, "block")]
+    none = pages.limit(0)
+    assert judged_urls(none, page_links(none), RULES).count() == 0
