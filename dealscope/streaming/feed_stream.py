@@ -51,7 +51,8 @@ def _edit_struct(schema_source: DataFrame) -> T.StructType:
 
 
 def stream_deal_updates(spark: SparkSession, feed_dir: str, base_deals: DataFrame, store: TableStore,
-                        checkpoint: str, max_files: int = 1, available_now: bool = True) -> DataFrame:
+                        checkpoint: str, max_files: int = 1, available_now: bool = True,
+                        batches_per_version: int = 50) -> DataFrame:
     """Keep the deals table current from the feed; returns the current table.
 
     The streaming aggregation keeps, per deal, the latest edit seen so far
@@ -60,8 +61,10 @@ def stream_deal_updates(spark: SparkSession, feed_dir: str, base_deals: DataFram
     edit log, so a batch costs what it carries, not the size of the table.
     The current table is the snapshot with, per deal, the latest logged edit
     applied; since that is a `max`, a batch replayed after a failure (appended
-    twice) changes nothing.  A run that ends with the files at hand stores that
-    table as a new version of `stream_deals`, so readers don't merge again.
+    twice) changes nothing.  Every `batches_per_version` batches, and when a run
+    ends with the files at hand, that table is stored as a new version of
+    `stream_deals`, so readers don't merge again and a run without end keeps
+    it current too.
     """
     src = read_feed(spark, feed_dir, max_files)
     latest = src.groupBy("deal_id").agg(
@@ -71,6 +74,8 @@ def stream_deal_updates(spark: SparkSession, feed_dir: str, base_deals: DataFram
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         store.append(batch.select("deal_id", "e"), EDIT_LOG)
+        if (batch_id + 1) % batches_per_version == 0:
+            store.write(current_stream_deals(store, base_deals, log_schema), STREAM_DEALS)
 
     _run(latest, log_batch, checkpoint, "update", available_now)
     current = current_stream_deals(store, base_deals, log_schema)

@@ -52,3 +52,18 @@ def test_the_streamed_deals_are_a_stored_table(spark, tmp_path):
     got = feed_stream.stream_deal_updates(spark, feed, deals, store, str(tmp_path / "checkpoint"))
     assert {r.deal_id: int(r.deal_value) for r in got.collect()} == {1: 10, 2: 20, 9: 1}
     assert store.read(feed_stream.STREAM_DEALS).count() == 3
+
+
+def test_a_run_without_end_keeps_the_stored_deals_current(spark, tmp_path):
+    feed, store = str(tmp_path / "feed"), TableStore(spark, str(tmp_path / "store"))
+    _edits(spark, (1, 1, 10, 2)).write.parquet(feed)
+    feed_stream.stream_deal_updates(spark, feed, spark.createDataFrame([], DEALS), store, str(tmp_path / "checkpoint"),
+                                    available_now=False, batches_per_version=1)
+    [query] = spark.streams.active
+    try:
+        for edit in ((2, 2, 20, 3), (3, 1, 30, 4)):
+            _edits(spark, edit).write.mode("append").parquet(feed)
+            query.processAllAvailable()
+        assert {r.deal_id: int(r.deal_value) for r in store.read(feed_stream.STREAM_DEALS).collect()} == {1: 30, 2: 20}
+    finally:
+        query.stop()
