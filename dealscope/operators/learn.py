@@ -119,7 +119,11 @@ def roc_auc(scores: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def account_activity(m: SalesModel) -> DataFrame:
-    """Per account: deal counts by outcome, won revenue and recency of activity."""
+    """Per account: deal counts by outcome, won revenue and recency of activity.
+
+    Credits can make a client's won revenue negative; `log_revenue` then is minus the logarithm of its size.
+    """
+    revenue = F.coalesce(F.col("won_revenue").cast("double"), F.lit(0.0))
     ref = m.deals.agg(F.max("close_date").alias("_ref"))
     won, lost = is_won(), is_lost()
     per = (m.deals.where(F.col("client_id").isNotNull()).groupBy("client_id")
@@ -136,7 +140,7 @@ def account_activity(m: SalesModel) -> DataFrame:
         .cast("double").alias("won_share"),
         (F.coalesce("lost", F.lit(0)) / F.greatest(F.coalesce("deals", F.lit(0)), F.lit(1)))
         .cast("double").alias("lost_share"),
-        F.log1p(F.coalesce(F.col("won_revenue").cast("double"), F.lit(0.0))).alias("log_revenue"),
+        (F.signum(revenue) * F.log1p(F.abs(revenue))).alias("log_revenue"),
         F.coalesce(F.datediff("_ref", F.greatest("last_close", "last_created")) / 365.0, F.lit(10.0))
         .cast("double").alias("years_idle"),
         F.coalesce(F.datediff("_ref", "created_at") / 365.0, F.lit(0.0)).cast("double").alias("age_years"),

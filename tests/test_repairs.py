@@ -1,6 +1,8 @@
 """Ties, schema drift, restarts, large sums and skewed keys, on rows made up for these tests."""
 
 import datetime as dt
+import math
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -13,6 +15,7 @@ from dealscope.operators.dashboard import _mean_change_pct
 from dealscope.plans import stored
 from dealscope.sources.store import TableStore
 from dealscope.sources.tables import SchemaMismatch, append_rows, check_columns
+from tests.fixtures import edge_model
 
 
 def test_tied_rows_get_different_keys(spark):
@@ -85,3 +88,12 @@ def test_forecast_covers_segments_whose_last_win_is_old(spark, sf0001):
     old = spark.createDataFrame([(1, None, program.program_id, None, Decimal(500), "Closed Won", dt.date(2021, 3, 1), None, None)], DEALS)
     got = learn.monthly_revenue_forecast(m.with_deals(old)).collect()
     assert [(r.segment_type, r.segment, r.fitted_months) for r in got] == [("program", program.program_name, 56)] * 3
+
+
+def test_churn_risk_with_more_credits_than_sales(spark):
+    m = edge_model(spark)
+    credit = spark.createDataFrame([(20, 3, 1, 1, Decimal("-5000.00"), "Closed Won", dt.date(2024, 5, 1), dt.date(2024, 4, 1), None)], DEALS)
+    m = replace(m, deals=m.deals.union(credit))
+    logs = {r.client_id: r.log_revenue for r in learn.account_activity(m).collect()}
+    assert logs[3] == pytest.approx(-math.log1p(5000)) and logs[1] == pytest.approx(math.log1p(2122.5))
+    assert {r.client_id for r in learn.account_churn_risk(m).where("churn_risk between 0 and 1").collect()} == {1, 3}
