@@ -1,10 +1,10 @@
 """Token counts under a unigram vocabulary, by dynamic programming over a trie of words.
 
 The best segmentation of a word's first n characters is the same for all words that begin with
-them.  Distinct words are therefore inserted in a trie whose nodes each hold the best score of their
-prefix, computed once when the node is made; the node where a word ends gives its token count.
-Each task keeps its own trie of bounded size, so documents are counted where they are read, without
-a shuffle.
+them.  The distinct words of many documents are therefore taken as a trie whose nodes each hold the best
+score of their prefix, computed once; the node where a word ends gives its token count.  In sorted order the
+words walk that trie depth first, so only the path to the present word is in memory.  Each task remembers
+the counts of a bounded number of words, so documents are counted where they are read, without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,60 +20,74 @@ SPACE = "▁"
 
 
 class WordTrie(dict):
-    """Token count of every word seen; missing words are inserted in the trie.
+    """Token count of every word added; other words are counted anew at each use.
 
-    Of a longer word only the first `deepest` characters are, and its count isn't kept, so one word can't
+    Words of `deepest` characters or more aren't kept, and of their path only the end is, so one word can't
     fill the memory.
     """
 
-    def __init__(self, scores: dict[str, float], most_nodes: int = 2_000_000, deepest: int = 1_000):
+    def __init__(self, scores: dict[str, float], most_words: int = 1_000_000, deepest: int = 1_000):
         super().__init__()
         self.deepest = deepest
-        self.scores = scores
         self.longest = max(map(len, scores), default=1)
         self.unknown = min(scores.values(), default=0.0) - 10.0
-        self.most_nodes = most_nodes
-        self.reset()
-
-    def reset(self) -> None:
-        """Forget all words; counts don't change, they are only computed again."""
-        self.clear()
-        self.root: tuple = ({}, 0.0, 0)
-        self.nodes = 0
+        self.endings = piece_endings(scores)
+        self.root = (0.0, 0, self.endings[""])
+        self.most_words = most_words
+
+    def add(self, words: set[str]) -> None:
+        """Count new words, each from where it parts from the one before; too many old ones are forgotten first."""
+        if len(self) > self.most_words:
+            self.clear()
+        path, before = [self.root], ""
+        for word in sorted(x for x in words - self.keys() if len(x) < self.deepest):
+            text = SPACE + word
+            shared = 0
+            for one, other in zip(before, text):
+                if one != other:
+                    break
+                shared += 1
+            del path[shared + 1:]
+            self._follow(path, text[shared:])
+            self[word] = path[-1][1]
+            before = text
 
     def __missing__(self, word: str) -> int:
-        if self.nodes > self.most_nodes:
-            self.reset()
         path = [self.root]
-        text = SPACE + word
-        for end, char in enumerate(text, 1):
-            node = path[-1][0].get(char)
-            if node is None:
-                node = ({}, *self._best(path, text, end))
-                if end <= self.deepest:
-                    path[-1][0][char] = node
-                    self.nodes += 1
-            path.append(node)
+        self._follow(path, SPACE + word)
+        return path[-1][1]
+
+    def _follow(self, path: list[tuple], text: str) -> None:
+        """Add a node for each character: score and tokens of the best way to it, and the pieces' beginning it ends with.
+
+        Of equal scores, the one with fewer tokens is taken.
+        """
+        endings, unknown = self.endings, self.unknown
+        for char in text:
+            best, tokens, (begun, _) = path[-1]
+            begun += char
+            while (ending := endings.get(begun)) is None:
+                begun = begun[1:]
+            width = 1 if char < "\x80" else len(char.encode("utf-8", "replace"))  # an unknown character: one token per byte
+            best, tokens = best + width * unknown, tokens + width
+            for length, score in ending[1]:
+                start = path[-length]
+                score += start[0]
+                if score > best or (score == best and start[1] + 1 < tokens):
+                    best, tokens = score, start[1] + 1
+            path.append((best, tokens, ending))
             if len(path) > self.deepest + self.longest:
                 del path[:-self.longest]
-        if len(text) <= self.deepest:
-            self[word] = path[-1][2]
-        return path[-1][2]
 
-    def _best(self, path: list[tuple], text: str, end: int) -> tuple[float, int]:
-        """Score and tokens of the best way to reach `end`; of equal scores, the one with fewer tokens.
 
-        `path` ends with the node before `end`, so places are counted from its end.
-        """
-        width = len(text[end - 1].encode("utf-8", "replace"))  # an unknown character: one token per byte
-        best, tokens = path[-1][1] + width * self.unknown, path[-1][2] + width
-        for start in range(max(0, end - self.longest), end):
-            score = self.scores.get(text[start:end])
-            if score is not None:
-                score += path[start - end][1]
-                if score > best or (score == best and path[start - end][2] + 1 < tokens):
-                    best, tokens = score, path[start - end][2] + 1
-        return best, tokens
+def piece_endings(scores: dict[str, float]) -> dict[str, tuple[str, tuple[tuple[int, float], ...]]]:
+    """For every beginning of a piece: itself, and length and score of each piece that it ends with.
+
+    The longest such beginning that a text ends with tells all pieces that end there, and with one more
+    character it can only grow by that character or lose some at its front.
+    """
+    begun = {""} | {piece[:n] for piece in scores for n in range(1, len(piece) + 1)}
+    return {x: (x, tuple((len(x) - n, scores[x[n:]]) for n in range(len(x)) if x[n:] in scores)) for x in begun}
 
 
 @cache
@@ -95,6 +109,12 @@ def piece_scores(model_file: str) -> dict[str, float]:
     return scores
 
 
+@cache
+def _trie(model_file: str) -> WordTrie:
+    """One trie a process, as its vocabulary takes a while to prepare."""
+    return WordTrie(piece_scores(model_file))
+
+
 def token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     """One row per document: doc_id, n_words, n_tokens.
 
@@ -103,13 +123,15 @@ def token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = WordTrie(piece_scores(model_file))
+        trie = _trie(model_file)
         for batch in batches:
             words = [(x or "").split() for x in batch.column(1).to_pylist()]
+            trie.add(set().union(*words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, words), pa.int64()),
                  pa.array((sum(map(trie.__getitem__, x)) for x in words), pa.int64())],
                 ["doc_id", "n_words", "n_tokens"])
+        trie.clear()  # the process stays alive between tasks
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select(docs["doc_id"], docs["text"].cast("string")).mapInArrow(

@@ -286,6 +286,23 @@ def test_a_very_long_word_is_counted_in_bounded_memory():
     assert count == 50_001 and memory < 10
 
 
+def test_words_share_the_work_on_their_common_beginning():
+    followed = []
+
+    class Watched(WordTrie):
+        def _follow(self, path, text):
+            followed.append(text)
+            super()._follow(path, text)
+
+    scores = {"\u2581": -3.0, "\u2581st": -2.0, "sto": -2.5, "one": -2.0, "o": -4.0, "re": -1.0, "s": -3.0}
+    trie = Watched(scores)
+    trie.add({"stones", "store", "stone", "é"})
+    assert followed == ["\u2581stone", "s", "re", "é"]
+    trie.add({"store", "sto"})
+    assert followed[4:] == ["\u2581sto"]
+    assert dict(trie) == {word: WordTrie(scores)[word] for word in ("stone", "stones", "store", "sto", "é")}
+
+
 def test_a_heading_of_very_many_items():
     heading = " ".join(f"w{n}" for n in range(13))
     block = BenchmarkBlock([(str(n), f"{heading} item{n}") for n in range(2_000)], 13)
